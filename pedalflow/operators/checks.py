@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.operators.metrics import HOURLY_SHARE_CTES
-from pedalflow.operators.oracle import with_ctes
+from pedalflow.operators.sql_rules import with_ctes
 from pedalflow.operators.trips import TRIP_CTES
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalflow.functions import is_blank_name, is_member, station_key, whole_minutes
-from pedalflow.operators.oracle import sql_blank, sql_hours, sql_key, sql_whole_minutes, with_ctes
+from pedalflow.operators.sql_rules import sql_blank, sql_hours, sql_key, sql_whole_minutes, with_ctes
 from pedalflow.operators.trips import TRIP_CTES
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalflow.functions import is_blank_name, trip_duration
-from pedalflow.operators.oracle import sql_blank, sql_duration, sql_minutes
+from pedalflow.operators.sql_rules import sql_blank, sql_duration, sql_minutes
 
 
 def _file_month_start(source_file: str = "source_file") -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pedalflow.functions import station_key
 from pedalflow.functions.columns import WHITESPACE_CLASS
-from pedalflow.operators.oracle import sql_key, sql_label, with_ctes
+from pedalflow.operators.sql_rules import sql_key, sql_label, with_ctes
 from pedalflow.operators.trips import (
     SEED_KEYS_CTE,
     TRIP_CTES,

@@ -22,7 +22,7 @@ from pedalflow.functions import (
     station_key,
     trip_duration,
 )
-from pedalflow.operators.oracle import (
+from pedalflow.operators.sql_rules import (
     sql_duration,
     sql_key,
     sql_label,

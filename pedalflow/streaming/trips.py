@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pedalflow.functions import calendar_date, station_key
 from pedalflow.operators import trips
-from pedalflow.operators.oracle import sql_key
+from pedalflow.operators.sql_rules import sql_key
 from pedalflow.operators.trips import CLEAN_NEW_TRIPS_SQL
 from pedalflow.schemas import UNIFIED_TRIP_NAMES
 from pedalflow.streaming.tables import hour_window, read_latest, run_to_end, write_update_log
