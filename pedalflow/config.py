@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,14 +14,23 @@ def work_root(spark: SparkSession) -> str:
     Jobs write their tables, stream checkpoints and lineage cuts below it, so
     every executor and any restarted driver sees the same files. It comes from
     ``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``.
+
+    A session in local mode that names no folder gets a fresh one of its own,
+    since its single process is the only one that reads it. A cluster session
+    must name a shared folder: a machine-local one would be lost with its
+    executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "pedalflow needs a shared folder for its tables: set spark.checkpoint.dir"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "pedalflow needs a shared folder for its tables: set spark.checkpoint.dir"
+            )
+        root = tempfile.mkdtemp(prefix="pedalflow-work-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
 
 

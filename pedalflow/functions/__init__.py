@@ -12,6 +12,7 @@ from pedalflow.functions.columns import (
     location_label,
     rider_type,
     station_key,
+    straight_line_metres,
     trip_duration,
     trip_minutes,
     whole_minutes,
@@ -29,6 +30,7 @@ __all__ = [
     "location_label",
     "rider_type",
     "station_key",
+    "straight_line_metres",
     "trip_duration",
     "trip_minutes",
     "whole_minutes",

@@ -118,3 +118,24 @@ def rider_type(raw: Column | str) -> Column:
 def is_member(member_casual: Column | str) -> Column:
     """True only for the exact unified value ``MEMBER``; null counts as false."""
     return F.coalesce(_col(member_casual) == "MEMBER", F.lit(False))
+
+
+# Mean Earth radius in metres (IUGG), for straight-line distances.
+EARTH_RADIUS_M = 6371008.8
+
+
+def straight_line_metres(
+    lat1: Column | str, lng1: Column | str, lat2: Column | str, lng2: Column | str
+) -> Column:
+    """Great-circle distance between two positions, in whole metres (haversine).
+
+    Rounded to whole metres so that sums over many trips are exact integers,
+    independent of partitioning. Null when any coordinate is null.
+    """
+    a_lat, a_lng, b_lat, b_lng = (_col(c) for c in (lat1, lng1, lat2, lng2))
+    s_lat = F.sin(F.radians(b_lat - a_lat) / 2)
+    s_lng = F.sin(F.radians(b_lng - a_lng) / 2)
+    h = s_lat * s_lat + F.cos(F.radians(a_lat)) * F.cos(F.radians(b_lat)) * s_lng * s_lng
+    # Clamp rounding overshoot above 1; a null stays null (least would skip it).
+    clamped = F.when(h > 1.0, F.lit(1.0)).otherwise(h)
+    return F.round(F.lit(2 * EARTH_RADIUS_M) * F.asin(F.sqrt(clamped))).cast("long")

@@ -18,8 +18,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pedalflow.functions import is_blank_name, is_member, station_key, whole_minutes
-from pedalflow.operators.sql_rules import sql_blank, sql_hours, sql_key, sql_whole_minutes, with_ctes
+from pedalflow.functions import is_blank_name, is_member, station_key, straight_line_metres, whole_minutes
+from pedalflow.operators.sql_rules import sql_blank, sql_hours, sql_key, sql_metres, sql_whole_minutes, with_ctes
 from pedalflow.operators.trips import TRIP_CTES
 
 
@@ -611,6 +611,81 @@ def duration_histogram(trips: DataFrame, bucket_minutes: int = 5, cap_minutes: i
     )
 
 
+def _trip_metres() -> Column:
+    return straight_line_metres("start_lat", "start_lng", "end_lat", "end_lng")
+
+
+def trip_distance_by_month(trips: DataFrame) -> DataFrame:
+    """Straight-line distance ridden per calendar month and rider type.
+
+    Only trips with both ends located count. Distances are whole metres, so
+    totals are exact; ``round_trip_like`` counts located trips that end within
+    a metre of where they started, whose straight line says nothing of the
+    ride itself.
+    """
+    located = trips.where(
+        F.col("year").isNotNull()
+        & F.col("month").isNotNull()
+        & F.col("start_lat").isNotNull()
+        & F.col("start_lng").isNotNull()
+        & F.col("end_lat").isNotNull()
+        & F.col("end_lng").isNotNull()
+    )
+    return (
+        located.groupBy("year", "month", "member_casual")
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.sum(_trip_metres()).alias("metres"),
+            F.count_if(_trip_metres() == 0).alias("round_trip_like"),
+        )
+        .select(
+            "year",
+            "month",
+            "member_casual",
+            "trips",
+            (F.col("metres").cast("double") / 1000.0).alias("total_km"),
+            (F.col("metres").cast("double") / 1000.0 / F.col("trips")).alias("mean_km"),
+            "round_trip_like",
+        )
+    )
+
+
+def implausible_speed_trips(trips: DataFrame, max_kmh: int = 40) -> DataFrame:
+    """Trips whose straight-line speed exceeds ``max_kmh``, a sign of bad positions or times.
+
+    The straight line is the shortest possible path, so a trip faster than a
+    bike can go along it has a wrong position or a wrong time. The test is on
+    whole metres and whole minutes, in integers: ``metres * 60 > max_kmh *
+    1000 * minutes``. A narrow, map-only filter over the trip table.
+    """
+    metres = _trip_metres()
+    minutes = _minutes()
+    return (
+        trips.where(F.col("duration") > 0)
+        .select(
+            "start_time",
+            "end_time",
+            "start_station",
+            "end_station",
+            "member_casual",
+            "duration",
+            metres.alias("_metres"),
+            minutes.alias("_minutes"),
+        )
+        .where(F.col("_metres") * 60 > F.lit(max_kmh * 1000) * F.col("_minutes"))
+        .select(
+            "start_time",
+            "end_time",
+            "start_station",
+            "end_station",
+            "member_casual",
+            "duration",
+            (F.col("_metres").cast("double") / 1000.0).alias("distance_km"),
+            (F.col("_metres").cast("double") * 60 / (F.col("_minutes") * 1000.0)).alias("speed_kmh"),
+        )
+    )
+
+
 # ---------------------------------------------------------------------------
 # The same metrics in DuckDB SQL over the raw tables.
 
@@ -787,3 +862,22 @@ DURATION_HISTOGRAM_SQL = _ALL + f""", m AS (SELECT {_M} AS m FROM unified)
 SELECT CAST(CASE WHEN m < 120 THEN 5 * (m // 5) ELSE 120 END AS BIGINT) AS bucket_start, count(*) AS trips,
   count(*) / (SELECT count(*) FROM unified) AS share
 FROM m GROUP BY 1"""
+
+_TRIP_METRES = sql_metres("start_lat", "start_lng", "end_lat", "end_lng")
+
+TRIP_DISTANCE_BY_MONTH_SQL = _ALL + f""", located AS (
+  SELECT year, month, member_casual, {_TRIP_METRES} AS metres FROM unified
+  WHERE year IS NOT NULL AND month IS NOT NULL AND start_lat IS NOT NULL AND start_lng IS NOT NULL
+    AND end_lat IS NOT NULL AND end_lng IS NOT NULL)
+SELECT year, month, member_casual, count(*) AS trips, CAST(sum(metres) AS DOUBLE) / 1000.0 AS total_km,
+  CAST(sum(metres) AS DOUBLE) / 1000.0 / count(*) AS mean_km,
+  count(*) FILTER (WHERE metres = 0) AS round_trip_like
+FROM located GROUP BY year, month, member_casual"""
+
+IMPLAUSIBLE_SPEED_TRIPS_SQL = _ALL + f""", measured AS (
+  SELECT start_time, end_time, start_station, end_station, member_casual, duration,
+    {_TRIP_METRES} AS metres, {_M} AS minutes
+  FROM unified WHERE duration > 0)
+SELECT start_time, end_time, start_station, end_station, member_casual, duration,
+  CAST(metres AS DOUBLE) / 1000.0 AS distance_km, CAST(metres AS DOUBLE) * 60 / (minutes * 1000.0) AS speed_kmh
+FROM measured WHERE metres * 60 > 40000 * minutes"""

@@ -8,7 +8,7 @@ both and compare. These helpers spell the shared rules once.
 
 from __future__ import annotations
 
-from pedalflow.functions.columns import OUTER_WHITESPACE
+from pedalflow.functions.columns import EARTH_RADIUS_M, OUTER_WHITESPACE
 
 
 def sql_key(expr: str) -> str:
@@ -50,5 +50,14 @@ def sql_hours(minutes_sum: str) -> str:
     return f"(CAST({minutes_sum} AS DOUBLE) / 60.0)"
 
 
+def sql_metres(lat1: str, lng1: str, lat2: str, lng2: str) -> str:
+    """Great-circle distance in whole metres, the same haversine steps as the Spark column."""
+    s_lat = f"sin(radians({lat2} - {lat1}) / 2)"
+    s_lng = f"sin(radians({lng2} - {lng1}) / 2)"
+    h = f"({s_lat} * {s_lat} + cos(radians({lat1})) * cos(radians({lat2})) * {s_lng} * {s_lng})"
+    clamped = f"CASE WHEN {h} > 1.0 THEN 1.0 ELSE {h} END"
+    return f"CAST(round({2 * EARTH_RADIUS_M!r} * asin(sqrt({clamped}))) AS BIGINT)"
+
+
 def with_ctes(*ctes: str) -> str:
     return "WITH " + ",\n".join(ctes) + "\n"

@@ -263,6 +263,14 @@ def run_duration_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.duration_histogram(_unified(spark, tables_dir))
 
 
+def run_trip_distance_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.trip_distance_by_month(_unified(spark, tables_dir))
+
+
+def run_implausible_speed_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.implausible_speed_trips(_unified(spark, tables_dir))
+
+
 # --- stations ------------------------------------------------------------------
 
 def run_station_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
