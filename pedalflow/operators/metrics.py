@@ -241,17 +241,24 @@ def geo_shift_monthly(trips: DataFrame) -> DataFrame:
 
     Every location gets a row for every month that has located trips, with
     zero trips where it was absent, so a location that disappears shows its
-    share falling to 0. The month list is bounded by the calendar (a few
-    hundred entries at most), so it is gathered once and each location's
-    months are generated from it rather than joined.
+    share falling to 0.
+
+    Month totals are bounded by the calendar (a few hundred rows at most), so
+    they are gathered once and enter the plan as literal arrays. Each
+    location's counts, at most one per month, are grouped into a map in one
+    shuffle, after map-side counting per (location, month); its dense row of
+    months and the change from the previous month are then generated from that
+    map, with no join and no window.
     """
     located = trips.where(F.col("start_loc").isNotNull() & F.col("date").isNotNull())
     per_month = located.groupBy("start_loc", _month_start().alias("month")).agg(
         F.count(F.lit(1)).alias("trips")
     )
-    month_totals = per_month.groupBy("month").agg(F.sum("trips").alias("month_trips"))
-    months = sorted(r["month"] for r in month_totals.select("month").collect())
-    if not months:
+    totals = sorted(
+        (r["month"], r["month_trips"])
+        for r in per_month.groupBy("month").agg(F.sum("trips").alias("month_trips")).collect()
+    )
+    if not totals:
         return per_month.select(
             "start_loc",
             "month",
@@ -259,25 +266,25 @@ def geo_shift_monthly(trips: DataFrame) -> DataFrame:
             F.lit(None).cast("double").alias("share"),
             F.lit(None).cast("double").alias("share_change"),
         )
-    grid = (
-        per_month.select("start_loc")
-        .distinct()
-        .select("start_loc", F.explode(F.array(*[F.lit(m) for m in months])).alias("month"))
-    )
-    dense = (
-        grid.join(per_month, ["start_loc", "month"], "left")
-        .join(F.broadcast(month_totals), "month")
-        .select(
-            "start_loc",
-            "month",
-            F.coalesce("trips", F.lit(0)).cast("long").alias("trips"),
-            "month_trips",
-        )
-        .withColumn("share", F.col("trips") / F.col("month_trips"))
+    months = F.array(*[F.lit(m) for m, _ in totals])
+    month_trips = F.array(*[F.lit(t).cast("long") for _, t in totals])
+    per_location = per_month.groupBy("start_loc").agg(
+        F.map_from_entries(F.collect_list(F.struct("month", "trips"))).alias("_counts")
+    )
+    dense = per_location.select("start_loc", "_counts", F.posexplode(months).alias("_i", "month"))
+    trips_here = F.coalesce(F.element_at("_counts", F.col("month")), F.lit(0)).cast("long")
+    share = trips_here / F.element_at(month_trips, F.col("_i") + 1)
+    previous = F.when(
+        F.col("_i") > 0,
+        F.coalesce(F.element_at("_counts", F.element_at(months, F.col("_i"))), F.lit(0)).cast("long")
+        / F.element_at(month_trips, F.col("_i")),
     )
-    previous = F.lag("share").over(Window.partitionBy("start_loc").orderBy("month"))
     return dense.select(
-        "start_loc", "month", "trips", "share", (F.col("share") - previous).alias("share_change")
+        "start_loc",
+        "month",
+        trips_here.alias("trips"),
+        share.alias("share"),
+        (share - previous).alias("share_change"),
     )
 
 

@@ -56,4 +56,12 @@ def load_station_seed(stations: DataFrame) -> DataFrame:
             f"{summary['duplicate_keys']} duplicate station keys in the seed: {shown}"
         )
     rows = summary["rows"] or 0
-    return F.broadcast(keyed) if rows <= SEED_BROADCAST_MAX_ROWS else keyed
+    # The keys are now proven unique, so ``first`` is exact. Grouping states the
+    # uniqueness in the plan: Catalyst then drops a left join to the seed from
+    # any job that reads no coordinate.
+    unique = keyed.groupBy("station_key").agg(
+        F.first("station_raw").alias("station_raw"),
+        F.first("latitude").alias("latitude"),
+        F.first("longitude").alias("longitude"),
+    )
+    return F.broadcast(unique) if rows <= SEED_BROADCAST_MAX_ROWS else unique
