@@ -9,6 +9,8 @@ into one process.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +35,11 @@ def infer_column_types(records: DataFrame) -> DataFrame:
     return per_column.select("path", "member", "column", chosen.alias("type"))
 
 
+# A file list this long or shorter is broadcast to the record scan; a longer
+# one is joined by shuffle.
+FILE_LIST_BROADCAST_MAX = 100_000
+
+
 def convert_csv_files(
     spark: SparkSession, records: DataFrame, sources: DataFrame, out_root: str
 ) -> DataFrame:
@@ -40,36 +47,64 @@ def convert_csv_files(
 
     ``records`` are :func:`pedalflow.sources.archives.csv_records` rows and
     ``sources`` the CSV sources with their normalised header names. Returns
-    one row per converted file: its path, the Parquet folder, the row count
-    and the inferred schema as DDL.
+    one row per converted file: its path, the Parquet folder, the rows written
+    (its well-formed records) and the inferred schema as DDL.
+
+    Inference is one aggregation over all records. Files whose inferred
+    schemas agree are then written together by one job, partitioned by file,
+    so the number of jobs grows with the variety of schemas rather than the
+    number of files, and each job reads only its own files' records. Within
+    a file, rows keep their record order; a large file is range-split on its
+    record number across tasks.
     """
     types = {
         (r["path"], r["member"], r["column"]): r["type"]
         for r in infer_column_types(records).collect()
     }
+    # Rows written per file: its well-formed records (malformed ones are quarantined).
+    written = {
+        (r["path"], r["member"]): r["count"] for r in records.groupBy("path", "member").count().collect()
+    }
+    groups: dict[tuple, list] = {}
     outputs = []
-    for src in sources.select("path", "member", "names", "records").collect():
+    for src in sources.select("path", "member", "names").collect():
         path, member = src["path"], src["member"]
         names = list(dict.fromkeys(src["names"] or []))
-        ddl = ", ".join(f"`{n}` {types.get((path, member, n), 'string')}" for n in names)
-        target = f"{out_root}/{_output_name(path, member)}.parquet"
+        typed = tuple((n, types.get((path, member, n), "string")) for n in names)
+        ddl = ", ".join(f"`{n}` {t}" for n, t in typed)
+        rows = int(written.get((path, member), 0))
+        groups.setdefault(typed, []).append((path, member, _output_name(path, member), rows, ddl))
+    for i, (typed, files) in enumerate(sorted(groups.items(), key=lambda kv: str(kv[0]))):
+        folder = f"{out_root}/schema-{i:04d}"
+        file_map = spark.createDataFrame(
+            [(path, member, name) for path, member, name, _, _ in files],
+            "_path string, _member string, _file string",
+        )
+        if len(files) <= FILE_LIST_BROADCAST_MAX:
+            file_map = F.broadcast(file_map)
         cols = [
-            (
-                F.col("fields")[n]
-                if types.get((path, member, n), "string") == "string"
-                else F.col("fields")[n].try_cast(types[(path, member, n)])
-            ).alias(n)
-            for n in names
+            (F.col("fields")[n] if t == "string" else F.col("fields")[n].try_cast(t)).alias(n)
+            for n, t in typed
         ]
-        member_cond = F.col("member").isNull() if member is None else (F.col("member") == member)
         (
-            records.where((F.col("path") == path) & member_cond)
-            .orderBy("record")
-            .select(*cols)
+            records.join(
+                file_map,
+                (F.col("path") == F.col("_path")) & F.col("member").eqNullSafe(F.col("_member")),
+            )
+            .select(*cols, "_file", "record")
+            .repartitionByRange("_file", "record")
+            .sortWithinPartitions("_file", "record")
+            .drop("record")
             .write.mode("overwrite")
-            .parquet(target)
+            .partitionBy("_file")
+            .parquet(folder)
         )
-        outputs.append((path, member, target, int(src["records"] or 0), ddl))
+        for path, member, name, rows, ddl in files:
+            target = f"{folder}/_file={name}"
+            if rows == 0:
+                # A file without records still gets its schema on disk.
+                spark.createDataFrame([], ddl or "`_empty` string").write.mode("overwrite").parquet(target)
+            outputs.append((path, member, target, rows, ddl))
     schema = T.StructType(
         [
             T.StructField("path", T.StringType()),
@@ -83,6 +118,12 @@ def convert_csv_files(
 
 
 def _output_name(path: str, member: str | None) -> str:
+    """A folder name for one CSV source: its stem plus a digest of where it came from.
+
+    Two landed copies of the same export (a resend, say) keep apart.
+    """
     base = (member or path).rsplit("/", 1)[-1]
     stem = base[:-4] if base.lower().endswith(".csv") else base
-    return "".join(ch if ch.isalnum() or ch in "-_" else "_" for ch in stem)
+    safe = "".join(ch if ch.isalnum() or ch in "-_" else "_" for ch in stem)
+    digest = hashlib.sha1(f"{path}\0{member or ''}".encode()).hexdigest()[:10]
+    return f"{safe}-{digest}"
