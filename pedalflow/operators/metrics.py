@@ -39,6 +39,16 @@ def _trimmed_station(col: str = "start_station") -> Column:
     return station_key(col)
 
 
+def _total_of(groups: DataFrame, count: str = "trips") -> Column:
+    """The sum of ``count`` over already-grouped rows, as a scalar subquery.
+
+    Every input row lies in exactly one group, so this equals the row count of
+    the input. Taken from the groups, the subquery shares the grouping's
+    exchange with the main plan, and the trips are scanned once, not twice.
+    """
+    return groups.select(F.sum(count)).scalar()
+
+
 def daily_duration(trips: DataFrame) -> DataFrame:
     """Total ride hours per trip start date."""
     return (
@@ -151,16 +161,16 @@ def ridership_by_start_station_month(trips: DataFrame) -> DataFrame:
 def ridership_by_hour_of_day(trips: DataFrame) -> DataFrame:
     """Trips per start hour over all days, their share of all trips and mean hours."""
     timed = trips.where(F.col("start_hour").isNotNull())
-    total = timed.select(F.count(F.lit(1))).scalar()
-    return (
-        timed.groupBy("start_hour")
-        .agg(F.count(F.lit(1)).alias("trips"), F.sum(_minutes()).alias("minutes"))
-        .select(
-            "start_hour",
-            "trips",
-            (F.col("trips") / total).alias("trip_share"),
-            (_hours() / F.col("trips")).alias("mean_hours"),
-        )
+    per_hour = timed.groupBy("start_hour").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum(_minutes()).alias("minutes")
+    )
+    # At most 24 grouped rows, so one window over all of them is bounded.
+    total = F.sum("trips").over(Window.partitionBy())
+    return per_hour.select(
+        "start_hour",
+        "trips",
+        (F.col("trips") / total).alias("trip_share"),
+        (_hours() / F.col("trips")).alias("mean_hours"),
     )
 
 
@@ -218,17 +228,13 @@ def geo_concentration(trips: DataFrame, side: str = "start") -> DataFrame:
     """Trips per start (or end) location label and their share of located trips."""
     loc, lat, lng = f"{side}_loc", f"{side}_lat", f"{side}_lng"
     located = trips.where(F.col(loc).isNotNull())
-    total = located.select(F.count(F.lit(1))).scalar()
-    return (
-        located.groupBy(loc, lat, lng)
-        .agg(F.count(F.lit(1)).alias("trips"))
-        .select(
-            loc,
-            F.col(lat).alias("lat"),
-            F.col(lng).alias("lng"),
-            "trips",
-            (F.col("trips") / total).alias("share"),
-        )
+    per_location = located.groupBy(loc, lat, lng).agg(F.count(F.lit(1)).alias("trips"))
+    return per_location.select(
+        loc,
+        F.col(lat).alias("lat"),
+        F.col(lng).alias("lng"),
+        "trips",
+        (F.col("trips") / _total_of(per_location)).alias("share"),
     )
 
 
@@ -610,12 +616,10 @@ def duration_histogram(trips: DataFrame, bucket_minutes: int = 5, cap_minutes: i
     bucket = F.when(m < cap_minutes, F.floor(m / bucket_minutes) * bucket_minutes).otherwise(
         F.lit(cap_minutes)
     )
-    total = trips.select(F.count(F.lit(1))).scalar()
-    return (
-        trips.groupBy(bucket.cast("long").alias("bucket_start"))
-        .agg(F.count(F.lit(1)).alias("trips"))
-        .withColumn("share", F.col("trips") / total)
+    per_bucket = trips.groupBy(bucket.cast("long").alias("bucket_start")).agg(
+        F.count(F.lit(1)).alias("trips")
     )
+    return per_bucket.withColumn("share", F.col("trips") / _total_of(per_bucket))
 
 
 def _trip_metres() -> Column:
