@@ -312,18 +312,26 @@ def seasonal_profile(trips: DataFrame) -> DataFrame:
     """Mean daily share of ride time per start hour, by meteorological season.
 
     The mean divides by all of the season's dates, so an hour without trips
-    on some date counts as 0 there.
+    on some date counts as 0 there. One aggregation per season gives both
+    the number of its dates and, as 24 conditional sums (the clock fixes the
+    hours), each hour's summed share; the trip table is scanned once.
     """
     shares = hourly_share(trips).withColumn("season", _season(F.month("date")))
-    days = shares.groupBy("season").agg(F.countDistinct("date").alias("days"))
+    scaled = F.round(F.col("prop_duration") * SHARE_SCALE).cast("long")
+    per_season = shares.groupBy("season").agg(
+        F.countDistinct("date").alias("days"),
+        *[F.sum(F.when(F.col("start_hour") == h, scaled)).alias(f"_h{h}") for h in range(24)],
+    )
+    hours = F.array(
+        *[F.struct(F.lit(h).cast("long").alias("start_hour"), F.col(f"_h{h}").alias("scaled")) for h in range(24)]
+    )
     return (
-        shares.groupBy("season", "start_hour")
-        .agg(F.sum(F.round(F.col("prop_duration") * SHARE_SCALE).cast("long")).alias("scaled"))
-        .join(F.broadcast(days), "season")
+        per_season.select("season", "days", F.explode(hours).alias("_hour"))
+        .where(F.col("_hour.scaled").isNotNull())
         .select(
             "season",
-            "start_hour",
-            (F.col("scaled").cast("double") / SHARE_SCALE / F.col("days")).alias("mean_share"),
+            F.col("_hour.start_hour").alias("start_hour"),
+            (F.col("_hour.scaled").cast("double") / SHARE_SCALE / F.col("days")).alias("mean_share"),
         )
     )
 
