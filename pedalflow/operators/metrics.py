@@ -341,19 +341,23 @@ def _month_index(year: str = "year", month: str = "month") -> Column:
 
 
 def month_over_month_ridership(trips: DataFrame) -> DataFrame:
-    """Trips per month with the previous calendar month's count and the change."""
+    """Trips per month with the previous calendar month's count and the change.
+
+    A month with no trips before it in the calendar compares with 0. The
+    monthly rows are bounded by the calendar, so one ordered window over all
+    of them finds the previous row; it is the previous calendar month only
+    when its index is one less.
+    """
     monthly = (
         _monthly(trips)
         .groupBy("year", "month")
         .agg(F.count(F.lit(1)).alias("trips"))
         .withColumn("idx", _month_index())
     )
-    previous = F.broadcast(
-        monthly.select((F.col("idx") + 1).alias("idx"), F.col("trips").alias("prev_trips"))
-    )
+    in_order = Window.orderBy("idx")
+    previous = F.when(F.lag("idx").over(in_order) == F.col("idx") - 1, F.lag("trips").over(in_order))
     return (
-        monthly.join(previous, "idx", "left")
-        .select("year", "month", "trips", F.coalesce("prev_trips", F.lit(0)).alias("prev_trips"))
+        monthly.select("year", "month", "trips", F.coalesce(previous, F.lit(0)).alias("prev_trips"))
         .withColumn(
             "change_pct",
             F.when(
@@ -363,7 +367,6 @@ def month_over_month_ridership(trips: DataFrame) -> DataFrame:
         )
     )
 
-
 def yearly_summary(trips: DataFrame) -> DataFrame:
     """Per year: trips, member percentage, ride hours and distinct start stations."""
     station = F.when(~is_blank_name("start_station"), _trimmed_station())
@@ -528,15 +531,35 @@ def round_trip_share(trips: DataFrame) -> DataFrame:
 
 
 def weekday_hour_ridership(trips: DataFrame) -> DataFrame:
-    """Trips per ISO weekday (1 = Monday) and start hour, averaged over that weekday's dates."""
+    """Trips per ISO weekday (1 = Monday) and start hour, averaged over that weekday's dates.
+
+    One aggregation per weekday gives the number of its dates and, as
+    conditional sums for each of the 24 clock hours, the trips and minutes
+    of each hour; the trip table is scanned once.
+    """
     dated = trips.where(F.col("date").isNotNull()).withColumn(
         "weekday", (F.weekday("date") + 1).cast("int")
     )
-    days = dated.groupBy("weekday").agg(F.countDistinct("date").alias("days"))
+    at = [F.col("start_hour") == h for h in range(24)]
+    per_weekday = dated.groupBy("weekday").agg(
+        F.countDistinct("date").alias("days"),
+        *[F.count_if(at[h]).alias(f"_t{h}") for h in range(24)],
+        *[F.sum(F.when(at[h], _minutes())).alias(f"_m{h}") for h in range(24)],
+    )
+    hours = F.array(
+        *[
+            F.struct(
+                F.lit(h).cast("long").alias("start_hour"),
+                F.col(f"_t{h}").alias("trips"),
+                F.col(f"_m{h}").alias("minutes"),
+            )
+            for h in range(24)
+        ]
+    )
     return (
-        dated.groupBy("weekday", "start_hour")
-        .agg(F.count(F.lit(1)).alias("trips"), F.sum(_minutes()).alias("minutes"))
-        .join(F.broadcast(days), "weekday")
+        per_weekday.select("weekday", "days", F.explode(hours).alias("_hour"))
+        .where(F.col("_hour.trips") > 0)
+        .select("weekday", "_hour.start_hour", "_hour.trips", "days", "_hour.minutes")
         .select(
             "weekday",
             "start_hour",
@@ -547,7 +570,6 @@ def weekday_hour_ridership(trips: DataFrame) -> DataFrame:
         )
     )
 
-
 def top_routes(trips: DataFrame, k: int = 20) -> DataFrame:
     """The k most ridden (trimmed) start-to-end station pairs.
 
@@ -571,27 +593,33 @@ def top_routes(trips: DataFrame, k: int = 20) -> DataFrame:
 
 
 def station_balance_daily(trips: DataFrame) -> DataFrame:
-    """Per day and trimmed station: departures, arrivals and net flow."""
-    departures = trips.where(~is_blank_name("start_station") & F.col("start_time").isNotNull()).select(
-        F.to_date("start_time").alias("date"),
-        station_key("start_station").alias("station"),
-        F.lit(1).alias("dep"),
-        F.lit(0).alias("arr"),
-    )
-    arrivals = trips.where(~is_blank_name("end_station") & F.col("end_time").isNotNull()).select(
-        F.to_date("end_time").alias("date"),
-        station_key("end_station").alias("station"),
-        F.lit(0).alias("dep"),
-        F.lit(1).alias("arr"),
+    """Per day and trimmed station: departures, arrivals and net flow.
+
+    Each trip gives a departure row and an arrival row in one scan; counting
+    is combined map-side per (date, station) before the shuffle.
+    """
+    moves = F.array(
+        F.struct(
+            F.when(~is_blank_name("start_station"), F.to_date("start_time")).alias("date"),
+            station_key("start_station").alias("station"),
+            F.lit(1).alias("dep"),
+            F.lit(0).alias("arr"),
+        ),
+        F.struct(
+            F.when(~is_blank_name("end_station"), F.to_date("end_time")).alias("date"),
+            station_key("end_station").alias("station"),
+            F.lit(0).alias("dep"),
+            F.lit(1).alias("arr"),
+        ),
     )
     return (
-        departures.unionByName(arrivals)
-        .groupBy("date", "station")
-        .agg(F.sum("dep").cast("long").alias("departures"), F.sum("arr").cast("long").alias("arrivals"))
+        trips.select(F.explode(moves).alias("_move"))
+        .where(F.col("_move.date").isNotNull())
+        .groupBy("_move.date", "_move.station")
+        .agg(F.sum("_move.dep").cast("long").alias("departures"), F.sum("_move.arr").cast("long").alias("arrivals"))
         .withColumn("net", F.col("arrivals") - F.col("departures"))
     )
 
-
 def period_ridership(
     trips: DataFrame,
     from_date: dt.date = dt.date(2021, 1, 1),
