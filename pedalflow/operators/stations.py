@@ -84,11 +84,11 @@ def station_match_rate(raw_old: DataFrame, seed: DataFrame) -> DataFrame:
 
 
 def _name_uses(raw_old: DataFrame) -> DataFrame:
-    ends = [
-        raw_old.select(station_key(c).alias("name"), "start_date")
-        for c in ("start_station", "end_station")
-    ]
-    return ends[0].unionByName(ends[1]).where(F.col("name").isNotNull() & (F.col("name") != ""))
+    # Both ends of a trip in one scan.
+    names = F.array(station_key("start_station"), station_key("end_station"))
+    return raw_old.select(F.explode(names).alias("name"), "start_date").where(
+        F.col("name").isNotNull() & (F.col("name") != "")
+    )
 
 
 def unmatched_station_names(raw_old: DataFrame, seed: DataFrame) -> DataFrame:
@@ -116,9 +116,12 @@ def unmatched_station_names(raw_old: DataFrame, seed: DataFrame) -> DataFrame:
 
 def station_lifecycle(trips: DataFrame, seed: DataFrame) -> DataFrame:
     """First and last day each trimmed station name is used, its uses and seed membership."""
-    uses = trips.select(station_key("start_station").alias("station"), F.to_date("start_time").alias("day")).unionByName(
-        trips.select(station_key("end_station").alias("station"), F.to_date("end_time").alias("day"))
+    # Both ends of a trip in one scan.
+    ends = F.array(
+        F.struct(station_key("start_station").alias("station"), F.to_date("start_time").alias("day")),
+        F.struct(station_key("end_station").alias("station"), F.to_date("end_time").alias("day")),
     )
+    uses = trips.select(F.explode(ends).alias("_use")).select("_use.station", "_use.day")
     per_station = (
         uses.where(F.col("station").isNotNull() & (F.col("station") != "") & F.col("day").isNotNull())
         .groupBy("station")
@@ -148,17 +151,20 @@ def station_coordinates_from_trips(raw_new: DataFrame, seed: DataFrame) -> DataF
     name's uses are ever gathered in one task.
     """
     docked = raw_new.where(F.col("rideable_type").isin(*DOCKED_TYPES))
-    uses = docked.select(
-        station_key("start_station_name").alias("station"),
-        F.col("start_lat").alias("lat"),
-        F.col("start_lng").alias("lng"),
-    ).unionByName(
-        docked.select(
+    # The start use and the end use of each trip, in one scan.
+    ends = F.array(
+        F.struct(
+            station_key("start_station_name").alias("station"),
+            F.col("start_lat").alias("lat"),
+            F.col("start_lng").alias("lng"),
+        ),
+        F.struct(
             station_key("end_station_name").alias("station"),
             F.col("end_lat").alias("lat"),
             F.col("end_lng").alias("lng"),
-        )
+        ),
     )
+    uses = docked.select(F.explode(ends).alias("_use")).select("_use.station", "_use.lat", "_use.lng")
     pairs = (
         uses.where(
             F.col("station").isNotNull()
