@@ -8,47 +8,42 @@ an unreferenced folder and the previous version intact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalflow.schemas import NEW_LAYOUT_FIELDS
 
-# Copies of one ride id are first narrowed within this many salted groups, so
-# a ride id repeated across a large share of the input never sorts in one task.
-DEDUP_SALT_BUCKETS = 32
-
 _RIDE_COLUMNS = [*NEW_LAYOUT_FIELDS, "source_file"]
 
-
-def _preference(columns: list[str]) -> list:
-    """Greatest source_file, then latest ended_at (null last), then smallest values."""
-    rest = [F.col(c).asc_nulls_first() for c in columns]
-    return [F.col("source_file").desc_nulls_last(), F.col("ended_at").desc_nulls_last(), *rest]
+# Microseconds since a fixed wall-clock epoch: orders timestamp_ntz values
+# without passing through the session time zone.
+_ENDED_MICROS = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', ended_at)"
 
 
 def latest_per_ride(rides: DataFrame) -> DataFrame:
-    """Keep one row per ``ride_id`` by the preference order above.
+    """Keep one row per ``ride_id``: greatest source_file (null last), then
+    latest ended_at (null last), then smallest values column by column (null first).
+
+    Two aggregations, both combined map-side, so a ride id or file repeated
+    across a large share of the input collapses before any shuffle:
 
-    Exact copies collapse first (a distinct with map-side combine); the
-    remaining candidates are narrowed per (ride_id, salt) and then per
-    ride_id, so every sort sees at most a bounded number of rows per key
-    share.
+    1. per (ride_id, source_file), the minimum of a struct whose leading fields
+       rank ended_at descending with nulls last, followed by every column in
+       natural order (struct comparison puts null fields first);
+    2. per ride_id, the maximum of (source_file, row); source_file is unique
+       within a ride id after step 1, and a null source_file sorts lowest.
     """
     columns = [c for c in _RIDE_COLUMNS if c in rides.columns]
-    distinct = rides.select(*columns).dropDuplicates()
-    salt = F.pmod(F.xxhash64(*columns), F.lit(DEDUP_SALT_BUCKETS))
-    order = _preference(columns)
-    first_pass = (
-        distinct.withColumn("_salt", salt)
-        .withColumn("_rn", F.row_number().over(Window.partitionBy("ride_id", "_salt").orderBy(*order)))
-        .where(F.col("_rn") == 1)
-        .drop("_rn", "_salt")
+    ranked = F.struct(
+        F.col("ended_at").isNull().alias("_ended_null"),
+        (-F.expr(_ENDED_MICROS)).alias("_ended_neg"),
+        *[F.col(c) for c in columns],
     )
-    return (
-        first_pass.withColumn("_rn", F.row_number().over(Window.partitionBy("ride_id").orderBy(*order)))
-        .where(F.col("_rn") == 1)
-        .drop("_rn")
+    per_file = rides.groupBy("ride_id", "source_file").agg(F.min(ranked).alias("_row"))
+    per_ride = per_file.groupBy("ride_id").agg(
+        F.max(F.struct(F.col("source_file").alias("_file"), F.col("_row").alias("_row"))).alias("_best")
     )
+    return per_ride.select(*[F.col(f"_best._row.{c}").alias(c) for c in columns])
 
 
 class VersionedTable:
