@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pedalflow.llm.tables import written
+
 #: Fields of the header line by version, as the format defines them.
 ARC_FIELDS = {
     1: ("url", "ip", "date", "mime", "length"),
@@ -114,6 +116,7 @@ def find_revisits(records: DataFrame, prefer: Column, least_bytes: int = 1000) -
     small = records.where(F.col("problem").isNull() & (F.length("payload") >= least_bytes)).select(
         "archive", "offset", "payload_digest", F.struct(prefer.alias("prefer"), "archive", "offset").alias("at")
     )
+    small = written(small, "payload-digests")  # else the archives would be parsed for either side of the join
     keeper = small.groupBy("payload_digest").agg(F.max("at").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     return (
         small.join(keeper, "payload_digest")
