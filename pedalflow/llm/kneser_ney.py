@@ -11,6 +11,8 @@ distribution alone.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 
 from pedalflow.llm.word_hashes import mix
@@ -44,16 +46,30 @@ def _sum_by(index: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
     return np.stack([np.bincount(index, values[:, c], n) for c in range(values.shape[1])], 1)
 
 
+def _rows(values: np.ndarray) -> np.ndarray:
+    """The values with a row of zeros behind them, which place -1 finds."""
+    return np.vstack([values, np.zeros((1, values.shape[1]))]).astype(np.float32)
+
+
+def count_grams(parts: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct n-grams of all parts with their counts. One part is held at a time."""
+    keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    for part in parts:
+        found, n = np.unique(part, return_counts=True)
+        merged, at = np.unique(np.concatenate([keys, found]), return_inverse=True)
+        keys, counts = merged, np.bincount(at, np.concatenate([counts, n]), len(merged)).astype(np.int64)
+    return keys, counts
+
+
 class KneserNey:
-    """Fitted on one array of packed n-grams per class, a gram for every position of its texts."""
+    """Fitted on the packed n-grams of each class and how often each occurs, as ``count_grams`` gives them."""
 
-    def __init__(self, grams: list[np.ndarray], order: int, bits: int, symbols: int, least: int = 1):
+    def __init__(self, grams: list[tuple[np.ndarray, np.ndarray]], order: int, bits: int, symbols: int, least: int = 1):
         self.order, self.bits = order, np.uint64(bits)
         self.mask = [np.uint64((1 << (bits * k)) - 1) for k in range(order + 1)]
-        keys = np.unique(np.concatenate(grams))
+        keys = np.unique(np.concatenate([own for own, _ in grams]))
         counts = np.zeros((len(keys), len(grams)))
-        for c, own in enumerate(grams):
-            found, n = np.unique(own, return_counts=True)
+        for c, (found, n) in enumerate(grams):
             counts[np.searchsorted(keys, found), c] = n
         levels = {order: (keys, counts)}
         for k in range(order - 1, 0, -1):
@@ -85,9 +101,9 @@ class KneserNey:
             index, places = SortedHashes(keys), SortedHashes(contexts)
             self.tables[k] = (
                 index,
-                np.log(lower)[index.order].astype(np.float32),
+                _rows(np.log(lower)[index.order]),
                 places,
-                np.log(rest)[places.order].astype(np.float32),
+                _rows(np.log(rest)[places.order]),
             )
 
     def log_probabilities(self, grams: np.ndarray, k: int | None = None) -> np.ndarray:
@@ -100,8 +116,7 @@ class KneserNey:
         if len(missing):
             own = grams[missing]
             place = contexts.find(own >> self.bits if k > 1 else np.zeros_like(own))
-            backoff = np.where(place[:, None] < 0, np.float32(0), rest[place])
-            out[missing] = backoff + (self.log_probabilities(own & self.mask[k - 1], k - 1) if k > 1 else np.float32(self.floor))
+            out[missing] = rest[place] + (self.log_probabilities(own & self.mask[k - 1], k - 1) if k > 1 else np.float32(self.floor))
         return out
 
 

@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pedalflow.llm.batches import append_columns
-from pedalflow.llm.kneser_ney import KneserNey, sum_by_text
+from pedalflow.llm.kneser_ney import KneserNey, count_grams, sum_by_text
 from pedalflow.llm.sampling import sample_per_class
 
 ORDER = 4
+#: Texts whose letters are held at once while the models are fitted.
+TEXTS = 100
 UNKNOWN = "und"
 
 
@@ -57,10 +59,12 @@ class LanguageModel:
         """Three quarters of the texts fit the models, the others the scale and the limit."""
         self.langs = sorted(set(langs))
         fit = [i % 4 != 3 for i in range(len(texts))] if len(texts) >= 8 * len(self.langs) else [True] * len(texts)
-        grams = [letter_grams([t for t, own, f in zip(texts, langs, fit, strict=True) if f and own == lang])[0] for lang in self.langs]
+        chosen = [[t for t, own, f in zip(texts, langs, fit, strict=True) if f and own == lang] for lang in self.langs]
+        grams = [count_grams(letter_grams(own[i : i + TEXTS])[0] for i in range(0, len(own), TEXTS)) for own in chosen]
         self.model = KneserNey(grams, ORDER, 16, 1 << 16)
         held = [i for i, f in enumerate(fit) if not f] or range(len(texts))
-        entropy, letters = self._entropy([texts[i] for i in held])
+        parts = [self._entropy([texts[i] for i in held[at : at + TEXTS]]) for at in range(0, len(held), TEXTS)]
+        entropy, letters = np.concatenate([e for e, _ in parts]), np.concatenate([n for _, n in parts])
         some = letters > 0
         entropy, letters = entropy[some], letters[some]
         own = np.array([self.langs.index(langs[i]) for i in held])[some]

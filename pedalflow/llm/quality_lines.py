@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from pedalflow.llm.batches import append_columns
+from pedalflow.llm.batches import append_columns, slices
 from pedalflow.llm.logistic import Logistic
 from pedalflow.llm.sampling import labelled_texts
 from pedalflow.llm.word_hashes import hash_words, text_bytes
@@ -127,7 +127,10 @@ class QualityModel:
     """Fitted on texts and their labels: 1 for good, 0 for bad. ``prior`` is the share of good documents at large."""
 
     def __init__(self, texts: list[str], labels: list[int], prior: float | None = None):
-        x, sizes, offsets = line_features(pa.array(texts, pa.string()))
+        every = pa.array(texts, pa.string())
+        parts = [line_features(every.slice(at, n)) for at, n in slices(every)]
+        x, sizes = np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
+        offsets = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(p[2]) for p in parts]))])
         document = np.repeat(np.array(labels), np.diff(offsets))
         self.field = LineField(x.shape[1])
         y = document

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from pedalflow.llm.batches import append_columns
-from pedalflow.llm.kneser_ney import KneserNey, sum_by_text
+from pedalflow.llm.kneser_ney import KneserNey, count_grams, sum_by_text
 from pedalflow.llm.logistic import Logistic
 from pedalflow.llm.sampling import labelled_texts
 from pedalflow.llm.word_hashes import hash_words
@@ -47,7 +47,7 @@ class ToxicityModel:
         y = np.array(labels)
         fit = np.arange(len(y)) % 3 != 2
         grams = [
-            word_grams(pa.array([t for t, own, f in zip(texts, y, fit, strict=True) if f and own == c], pa.string()))[0]
+            count_grams([word_grams(pa.array([t for t, own, f in zip(texts, y, fit, strict=True) if f and own == c], pa.string()))[0]])
             for c in (0, 1)
         ]
         rest = pa.array([t for t, f in zip(texts, fit, strict=True) if not f], pa.string())
