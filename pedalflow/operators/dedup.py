@@ -8,6 +8,7 @@ an unreferenced folder and the previous version intact.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +16,9 @@ from pedalflow.schemas import NEW_LAYOUT_FIELDS
 
 _RIDE_COLUMNS = [*NEW_LAYOUT_FIELDS, "source_file"]
 
-# Microseconds since a fixed wall-clock epoch: orders timestamp_ntz values
-# without passing through the session time zone.
-_ENDED_MICROS = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', ended_at)"
+# The time from ended_at to a fixed wall-clock time: least for the latest ride.
+# The difference of two times without a zone does not depend on the session's zone.
+_BEFORE_END = "TIMESTAMP_NTZ'9999-12-31 00:00:00' - CAST(ended_at AS TIMESTAMP_NTZ)"
 
 
 def latest_per_ride(rides: DataFrame) -> DataFrame:
@@ -36,7 +37,7 @@ def latest_per_ride(rides: DataFrame) -> DataFrame:
     columns = [c for c in _RIDE_COLUMNS if c in rides.columns]
     ranked = F.struct(
         F.col("ended_at").isNull().alias("_ended_null"),
-        (-F.expr(_ENDED_MICROS)).alias("_ended_neg"),
+        F.expr(_BEFORE_END).alias("_before_end"),
         *[F.col(c) for c in columns],
     )
     per_file = rides.groupBy("ride_id", "source_file").agg(F.min(ranked).alias("_row"))
@@ -57,8 +58,10 @@ class VersionedTable:
     def latest_version(self) -> int:
         try:
             row = self.spark.read.parquet(self.log).agg(F.max("version")).first()
-        except Exception:  # no version committed yet
-            return 0
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return 0  # no version committed yet
         return int(row[0] or 0)
 
     def read(self, schema: str | None = None) -> DataFrame | None:

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from pedalflow.config import new_run_folder, read_table
 from pedalflow.operators import checks, metrics, trips
-from pedalflow.schemas import NEW_LAYOUT_FIELDS, OLD_LAYOUT_FIELDS, STAGED_NEW_FIELDS, UNIFIED_TRIP_NAMES
+from pedalflow.schemas import NEW_LAYOUT_FIELDS, OLD_LAYOUT_FIELDS, UNIFIED_TRIP_NAMES
 from pedalflow.sources import archives, conversion, lake
 from pedalflow.sources.landing import archive_routing, route_files
-from pedalflow.sources.seed import load_station_seed
-from pedalflow.sources.tables import publish_view, read_in_order, rebuild_partitioned_table
+from pedalflow.sources.seed import keyed_seed
+from pedalflow.sources.tables import publish_view, rebuild_partitioned_table
 
 
 def _landing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,8 +40,15 @@ def run_zip_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every well-formed record of every landed trip CSV, keyed by normalised header."""
-    return archives.csv_records(_decoded(spark, tables_dir, with_records=True))
+    """Every well-formed record of every landed trip CSV, keyed by normalised header.
+
+    Records whose field count differs from their header's go to a quarantine table.
+    """
+    path = f"{new_run_folder(spark, 'csv_scan')}/decoded"
+    _decoded(spark, tables_dir, with_records=True).write.partitionBy("status").parquet(path)
+    decoded = spark.read.schema(archives.DECODED_SCHEMA).parquet(path)
+    archives.malformed_records(decoded).write.parquet(f"{path.removesuffix('decoded')}quarantine/malformed_records")
+    return archives.csv_records(decoded)
 
 
 EXPECTED_HEADERS = {"old": OLD_LAYOUT_FIELDS, "new": NEW_LAYOUT_FIELDS}
@@ -118,27 +125,25 @@ def refresh_from_landing(spark: SparkSession, files: DataFrame, stations: DataFr
     """
     lake_root = f"{root}/lake"
     lake.land_files(spark, files, lake_root, f"{lake_root}/_manifest", ("old", "new"))
-    staged_old_path, staged_new_path = f"{root}/staged_old", f"{root}/staged_new"
-    rebuild_partitioned_table(trips.stage_old(lake.read_lake(spark, lake_root, "old")), staged_old_path, "date", "start_date")
-    rebuild_partitioned_table(trips.stage_new(lake.read_lake(spark, lake_root, "new")), staged_new_path, "date", "started_at")
-    staged_old = publish_view(spark.read.parquet(staged_old_path), "staged_old")
-    staged_new = publish_view(
-        read_in_order(spark, staged_new_path, ["date", "year", "month", *STAGED_NEW_FIELDS]), "staged_new"
-    )
-    seed = load_station_seed(stations)
+    old, new = (lake.read_lake(spark, lake_root, layout) for layout in ("old", "new"))
+    staged_old = rebuild_partitioned_table(trips.stage_old(old), f"{root}/staged_old", "date", "start_date")
+    staged_new = rebuild_partitioned_table(trips.stage_new(new), f"{root}/staged_new", "date", "started_at")
+    publish_view(staged_old, "staged_old")
+    publish_view(staged_new, "staged_new")
+    seed = keyed_seed(stations)
     cleaned_old = trips.clean_old(staged_old, seed)
     cleaned_new = trips.clean_new(staged_new)
-    unified_path = f"{root}/unified_trips"
     unified = trips.valid_trips(cleaned_old).unionByName(trips.valid_trips(cleaned_new)).select(*UNIFIED_TRIP_NAMES)
-    rebuild_partitioned_table(unified, unified_path, ["year", "month"], "start_time")
-    unified_table = publish_view(read_in_order(spark, unified_path, UNIFIED_TRIP_NAMES), "unified_trips")
+    table = rebuild_partitioned_table(unified, f"{root}/unified_trips", ["year", "month"], "start_time")
+    unified_table = publish_view(table, "unified_trips")
     checks.check_duration(cleaned_old.unionByName(cleaned_new)).write.mode("overwrite").parquet(
         f"{root}/checks/duration"
     )
     checks.check_year(unified_table).write.mode("overwrite").parquet(f"{root}/checks/year")
     share_path = f"{root}/daily_hourly_share"
-    metrics.daily_hourly_share(unified_table).write.mode("overwrite").parquet(share_path)
-    return spark.read.parquet(share_path).orderBy("date", "start_hour")
+    shares = metrics.daily_hourly_share(unified_table)
+    shares.write.mode("overwrite").parquet(share_path)
+    return publish_view(spark.read.schema(shares.schema).parquet(share_path), "daily_hourly_share").orderBy("date", "start_hour")
 
 
 def run_landing_to_hourly_share(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pedalflow.config import new_run_folder, read_table
 from pedalflow.operators import checks, dedup, metrics, quality, stations, trips
-from pedalflow.schemas import STAGED_NEW_FIELDS, UNIFIED_TRIP_NAMES
-from pedalflow.sources.seed import load_station_seed
-from pedalflow.sources.tables import publish_view, read_in_order, rebuild_partitioned_table, register_table
+from pedalflow.schemas import UNIFIED_TRIP_NAMES
+from pedalflow.sources.seed import keyed_seed, load_station_seed
+from pedalflow.sources.tables import publish_view, rebuild_partitioned_table, register_table
 
 
 @dataclass
@@ -38,7 +38,7 @@ def load_inputs(spark: SparkSession, tables_dir: str) -> TripInputs:
         raw_old=read_table(spark, tables_dir, "trips_old"),
         raw_new=read_table(spark, tables_dir, "trips_new"),
         stations=stations_df,
-        seed=load_station_seed(stations_df),
+        seed=keyed_seed(stations_df),
     )
 
 
@@ -53,7 +53,7 @@ def _raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 # --- modelling -------------------------------------------------------------
 
 def run_load_station_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load_inputs(spark, tables_dir).seed
+    return load_station_seed(read_table(spark, tables_dir, "stations"))
 
 
 def run_clean_old_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,8 +77,7 @@ def run_build_unified_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     publish_view(trips.clean_new(i.raw_new), "clean_new_trips")
     unified = publish_view(i.unified(), "unified_trips")
     path = f"{new_run_folder(spark, 'unified_trips')}/unified_trips"
-    rebuild_partitioned_table(unified, path, ["year", "month"], "start_time")
-    return read_in_order(spark, path, UNIFIED_TRIP_NAMES)
+    return rebuild_partitioned_table(unified, path, ["year", "month"], "start_time")
 
 
 def run_rejected_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,8 +99,7 @@ def run_stage_old_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = register_table(spark, "old_lake", f"{tables_dir.rstrip('/')}/trips_old.parquet")
     staged = trips.stage_old(lake)
     path = f"{new_run_folder(spark, 'staged_old')}/staged_old"
-    rebuild_partitioned_table(staged, path, "date", "start_date")
-    return publish_view(read_in_order(spark, path, staged.columns), "staged_old")
+    return publish_view(rebuild_partitioned_table(staged, path, "date", "start_date"), "staged_old")
 
 
 _NEW_LAKE_READ_SCHEMA = (
@@ -118,10 +116,7 @@ def run_stage_new_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     staged = trips.stage_new(lake)
     path = f"{new_run_folder(spark, 'staged_new')}/staged_new"
-    rebuild_partitioned_table(staged, path, "date", "started_at")
-    return publish_view(
-        read_in_order(spark, path, ["date", "year", "month", *STAGED_NEW_FIELDS]), "staged_new"
-    )
+    return publish_view(rebuild_partitioned_table(staged, path, "date", "started_at"), "staged_new")
 
 
 # --- data tests --------------------------------------------------------------
@@ -339,9 +334,8 @@ def run_rideable_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- upsert --------------------------------------------------------------------
 
 def run_dedup_new_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the new-layout trips into a ride table twice; the second merge changes nothing."""
+    """Merge the new-layout trips into a ride table."""
     target = dedup.VersionedTable(spark, f"{new_run_folder(spark, 'rides')}/rides")
     updates = _raw(spark, tables_dir, "trips_new")
     dedup.merge_rides(target, updates)
-    dedup.merge_rides(target, updates)
     return target.read()

@@ -27,7 +27,9 @@ def infer_column_types(records: DataFrame) -> DataFrame:
     cells = records.select("path", "member", F.explode("fields").alias("column", "value")).where(
         F.col("value") != ""
     )
-    fits = [F.count_if(F.col("value").try_cast(t).isNull()).alias(f"bad_{i}") for i, t in enumerate(INFERRED_TYPES)]
+    # A cast to double also takes Java's suffixes, which would turn a label such as 12F into a number.
+    suffixed = F.col("value").rlike(r"[dDfF]\s*$")
+    fits = [F.count_if(F.col("value").try_cast(t).isNull() | suffixed).alias(f"bad_{i}") for i, t in enumerate(INFERRED_TYPES)]
     per_column = cells.groupBy("path", "member", "column").agg(F.count(F.lit(1)).alias("n"), *fits)
     chosen = F.lit("string")
     for i, t in reversed(list(enumerate(INFERRED_TYPES))):

@@ -12,9 +12,6 @@ from pedalflow.schemas import STATION_SEED_DDL
 # shuffle. The real seed has a few hundred rows.
 SEED_BROADCAST_MAX_ROWS = 200_000
 
-# How many duplicate keys an error message names.
-_DUPLICATES_SHOWN = 20
-
 
 class DuplicateStationKeyError(ValueError):
     """Two seed rows trim to the same station name, so a lookup would repeat trips."""
@@ -25,43 +22,40 @@ def read_station_seed_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path, header=True, schema=STATION_SEED_DDL, ignoreLeadingWhiteSpace=True)
 
 
-def load_station_seed(stations: DataFrame) -> DataFrame:
-    """Key the seed by trimmed name and refuse ambiguous keys.
-
-    Returns ``station_key, station_raw, latitude, longitude``. One small job
-    checks the keys and counts the rows; a duplicate key raises
-    :class:`DuplicateStationKeyError` naming it. The row count is the proven
-    size bound that decides whether the dimension is broadcast.
-    """
-    keyed = stations.select(
+def _keyed(stations: DataFrame) -> DataFrame:
+    return stations.select(
         station_key("station").alias("station_key"),
         F.col("station").alias("station_raw"),
         "latitude",
         "longitude",
     )
-    check = keyed.groupBy("station_key").count()
-    summary = check.agg(
-        F.sum("count").alias("rows"),
-        F.count_if(F.col("count") > 1).alias("duplicate_keys"),
-    ).first()
-    if summary["duplicate_keys"]:
-        names = (
-            check.where(F.col("count") > 1)
-            .orderBy("station_key")
-            .limit(_DUPLICATES_SHOWN)
-            .collect()
-        )
-        shown = ", ".join(repr(r["station_key"]) for r in names)
-        raise DuplicateStationKeyError(
-            f"{summary['duplicate_keys']} duplicate station keys in the seed: {shown}"
-        )
-    rows = summary["rows"] or 0
-    # The keys are now proven unique, so ``first`` is exact. Grouping states the
-    # uniqueness in the plan: Catalyst then drops a left join to the seed from
-    # any job that reads no coordinate.
-    unique = keyed.groupBy("station_key").agg(
-        F.first("station_raw").alias("station_raw"),
-        F.first("latitude").alias("latitude"),
-        F.first("longitude").alias("longitude"),
-    )
-    return F.broadcast(unique) if rows <= SEED_BROADCAST_MAX_ROWS else unique
+
+
+def load_station_seed(stations: DataFrame) -> DataFrame:
+    """Key the seed by trimmed name and refuse ambiguous keys.
+
+    Returns ``station_key, station_raw, latitude, longitude``. Duplicate keys
+    raise :class:`DuplicateStationKeyError`, which names them all.
+    """
+    counts = _keyed(stations).groupBy("station_key").count()
+    names = [r["station_key"] for r in counts.where("count > 1").orderBy("station_key").collect()]
+    if names:
+        raise DuplicateStationKeyError(f"{len(names)} duplicate station keys in the seed: {', '.join(map(repr, names))}")
+    return keyed_seed(stations)
+
+
+def keyed_seed(stations: DataFrame) -> DataFrame:
+    """The seed keyed by trimmed name, for joining to trips. A name that occurs twice repeats the trips it matches.
+
+    One small job counts rows and keys. The row count is the proven size bound
+    that decides whether the dimension is broadcast.
+    """
+    keyed = _keyed(stations)
+    counts = keyed.groupBy("station_key").count()
+    rows, most = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.coalesce(F.max("count"), F.lit(0))).first()
+    if most <= 1:
+        # The keys are proven unique, so ``first`` is exact. Grouping states the
+        # uniqueness in the plan: Catalyst then drops a left join to the seed
+        # from any job that reads no coordinate.
+        keyed = keyed.groupBy("station_key").agg(*[F.first(c).alias(c) for c in ("station_raw", "latitude", "longitude")])
+    return F.broadcast(keyed) if rows <= SEED_BROADCAST_MAX_ROWS else keyed

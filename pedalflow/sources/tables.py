@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def register_table(spark: SparkSession, name: str, path: str, schema: str | None = None) -> DataFrame:
@@ -26,8 +25,11 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 def rebuild_partitioned_table(
     df: DataFrame, path: str, partition_by: str | list[str] = "date", sort_within: str | None = None
-) -> None:
-    """Replace the table at ``path`` in full, partitioned by ``partition_by``.
+) -> DataFrame:
+    """Replace the table at ``path`` in full, partitioned by ``partition_by``, and return it.
+
+    It is read back with the columns and types of ``df``. So an empty table can be
+    read too, and a partition column keeps its type.
 
     Rows are range-partitioned on the partition columns (and an optional
     further key) before the write: each task then covers a contiguous run of
@@ -42,12 +44,4 @@ def rebuild_partitioned_table(
         .partitionBy(*parts)
         .parquet(path)
     )
-
-
-def read_in_order(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read a written table back with its columns in the given order.
-
-    Spark moves partition columns to the end on read, so never rely on
-    position.
-    """
-    return spark.read.parquet(path).select(*[F.col(c) for c in columns])
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

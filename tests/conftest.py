@@ -1,25 +1,13 @@
-"""Shared fixtures: one local Spark session, a DuckDB connection over the same tables."""
+"""One local Spark session for all tests."""
 
 from __future__ import annotations
 
-import math
-import os
 import tempfile
-from decimal import Decimal
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 
-def data_root() -> str:
-    """Folder holding the sf0.001, sf0.01 and sf0.1 table sets and the odd set."""
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = (
@@ -35,58 +23,3 @@ def spark():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pedalflow-tests-"))
     yield session
     session.stop()
-
-
-def tables_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB with every Parquet table of ``folder`` registered as a view under its name."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for entry in sorted(os.listdir(folder)):
-        if entry.endswith(".parquet"):
-            con.execute(
-                f"CREATE VIEW {entry[:-8]} AS SELECT * FROM read_parquet('{folder}/{entry}')"
-            )
-    return con
-
-
-def normalise(value):
-    if isinstance(value, float):
-        return "nan" if math.isnan(value) else round(value, 6)
-    if isinstance(value, Decimal):
-        return round(float(value), 6)
-    if hasattr(value, "isoformat"):
-        return value.isoformat()
-    if isinstance(value, (bytes, bytearray)):
-        return bytes(value)
-    if isinstance(value, (list, tuple)):
-        return tuple(normalise(v) for v in value)
-    return value
-
-
-def _order(row):
-    return tuple((v is None, str(v)) for v in row)
-
-
-def as_bag(rows) -> list[tuple]:
-    """Rows as a sorted list of normalised tuples, so order does not matter."""
-    return sorted((tuple(normalise(v) for v in r) for r in rows), key=_order)
-
-
-def assert_same_as_sql(df, con, sql: str) -> None:
-    """The DataFrame and the SQL give the same columns and the same bag of rows."""
-    got = df.collect()
-    cur = con.execute(sql)
-    want_cols = [d[0] for d in cur.description]
-    want = cur.fetchall()
-    assert [c.lower() for c in df.columns] == [c.lower() for c in want_cols]
-    a, b = as_bag(got), as_bag(want)
-    if a != b:
-        only_spark = [r for r in a if r not in set(b)][:5]
-        only_sql = [r for r in b if r not in set(a)][:5]
-        raise AssertionError(
-            f"{len(a)} rows against {len(b)}; only in Spark {only_spark}; only in SQL {only_sql}"
-        )

@@ -8,7 +8,7 @@ from collections import defaultdict
 
 import pytest
 
-from conftest import tables_dir
+from table_checks import tables_dir
 from pedalflow.operators import metrics
 from pedalflow.plans import trip_jobs as tj
 
