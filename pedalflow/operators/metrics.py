@@ -249,48 +249,36 @@ def geo_shift_monthly(trips: DataFrame) -> DataFrame:
     zero trips where it was absent, so a location that disappears shows its
     share falling to 0.
 
-    Month totals are bounded by the calendar (a few hundred rows at most), so
-    they are gathered once and enter the plan as literal arrays. Each
-    location's counts, at most one per month, are grouped into a map in one
-    shuffle, after map-side counting per (location, month); its dense row of
-    months and the change from the previous month are then generated from that
-    map, with no join and no window.
+    The month totals are bounded by the calendar. They are summed from the
+    counts per location and month and enter the plan as one array, a scalar
+    subquery. Each location's counts, at most one per month, are grouped into a
+    map; its dense row of months and the change from the previous month are
+    generated from that map, with no join and no window.
     """
     located = trips.where(F.col("start_loc").isNotNull() & F.col("date").isNotNull())
     per_month = located.groupBy("start_loc", _month_start().alias("month")).agg(
         F.count(F.lit(1)).alias("trips")
     )
-    totals = sorted(
-        (r["month"], r["month_trips"])
-        for r in per_month.groupBy("month").agg(F.sum("trips").alias("month_trips")).collect()
-    )
-    if not totals:
-        return per_month.select(
-            "start_loc",
-            "month",
-            "trips",
-            F.lit(None).cast("double").alias("share"),
-            F.lit(None).cast("double").alias("share_change"),
-        )
-    months = F.array(*[F.lit(m) for m, _ in totals])
-    month_trips = F.array(*[F.lit(t).cast("long") for _, t in totals])
+    totals = per_month.groupBy("month").agg(F.sum("trips").alias("total"))
+    months = totals.select(F.array_sort(F.collect_list(F.struct("month", "total")))).scalar()
     per_location = per_month.groupBy("start_loc").agg(
         F.map_from_entries(F.collect_list(F.struct("month", "trips"))).alias("_counts")
     )
-    dense = per_location.select("start_loc", "_counts", F.posexplode(months).alias("_i", "month"))
-    trips_here = F.coalesce(F.element_at("_counts", F.col("month")), F.lit(0)).cast("long")
-    share = trips_here / F.element_at(month_trips, F.col("_i") + 1)
-    previous = F.when(
-        F.col("_i") > 0,
-        F.coalesce(F.element_at("_counts", F.element_at(months, F.col("_i"))), F.lit(0)).cast("long")
-        / F.element_at(month_trips, F.col("_i")),
+    dense = per_location.select("start_loc", "_counts", months.alias("_months")).select(
+        "*", F.posexplode("_months").alias("_i", "_m")
     )
+
+    def trips_in(month: Column) -> Column:
+        return F.coalesce(F.element_at("_counts", month["month"]), F.lit(0)).cast("long")
+
+    before = F.get("_months", F.col("_i") - 1)
+    share = trips_in(F.col("_m")) / F.col("_m.total")
     return dense.select(
         "start_loc",
-        "month",
-        trips_here.alias("trips"),
+        F.col("_m.month").alias("month"),
+        trips_in(F.col("_m")).alias("trips"),
         share.alias("share"),
-        (share - previous).alias("share_change"),
+        F.when(F.col("_i") > 0, share - trips_in(before) / before["total"]).alias("share_change"),
     )
 
 
@@ -928,3 +916,15 @@ IMPLAUSIBLE_SPEED_TRIPS_SQL = _ALL + f""", measured AS (
 SELECT start_time, end_time, start_station, end_station, member_casual, duration,
   CAST(metres AS DOUBLE) / 1000.0 AS distance_km, CAST(metres AS DOUBLE) * 60 / (minutes * 1000.0) AS speed_kmh
 FROM measured WHERE metres * 60 > 40000 * minutes"""
+
+_HELD = "SELECT '{}' AS view, count(*) AS rows, min(date) AS first_date, max(date) AS last_date FROM {}"
+
+MODEL_VIEWS_SQL = with_ctes(*HOURLY_SHARE_CTES) + " UNION ALL ".join(
+    _HELD.format(view, table)
+    for view, table in (
+        ("clean_bike_data_old_format", "clean_old"),
+        ("clean_bike_data_new_format", "clean_new"),
+        ("all_bike_data", "unified"),
+        ("all_bike_data_daily_prop", "shares"),
+    )
+)

@@ -22,7 +22,10 @@ from pedalflow.operators.trips import (
 
 
 def _seed_keys(seed: DataFrame) -> DataFrame:
-    """Distinct non-empty seed keys, for membership tests."""
+    """Distinct non-empty seed keys, for membership tests.
+
+    The seed is marked for broadcast when its counted size allows; joins to these keys follow that.
+    """
     return seed.select("station_key").where(F.col("station_key") != "").distinct()
 
 
@@ -66,8 +69,8 @@ def station_match_rate(raw_old: DataFrame, seed: DataFrame) -> DataFrame:
     end_keys = keys.select(F.col("station_key").alias("_ek"), F.lit(True).alias("_em"))
     joined = (
         raw_old.select("source_file", station_key("start_station").alias("_s"), station_key("end_station").alias("_e"))
-        .join(F.broadcast(start_keys), F.col("_s") == F.col("_sk"), "left")
-        .join(F.broadcast(end_keys), F.col("_e") == F.col("_ek"), "left")
+        .join(start_keys, F.col("_s") == F.col("_sk"), "left")
+        .join(end_keys, F.col("_e") == F.col("_ek"), "left")
     )
     return joined.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("trips"),
@@ -104,8 +107,8 @@ def unmatched_station_names(raw_old: DataFrame, seed: DataFrame) -> DataFrame:
     )
     keys = _seed_keys(seed)
     lowered = keys.select(F.lower("station_key").alias("_lower")).distinct().withColumn("case_only", F.lit(True))
-    unmatched = per_name.join(F.broadcast(keys), per_name["name"] == keys["station_key"], "left_anti")
-    return unmatched.join(F.broadcast(lowered), F.lower("name") == F.col("_lower"), "left").select(
+    unmatched = per_name.join(keys, per_name["name"] == keys["station_key"], "left_anti")
+    return unmatched.join(lowered, F.lower("name") == F.col("_lower"), "left").select(
         "name",
         "uses",
         F.coalesce("case_only", F.lit(False)).alias("case_only"),
@@ -133,7 +136,7 @@ def station_lifecycle(trips: DataFrame, seed: DataFrame) -> DataFrame:
 def _with_in_seed(per_station: DataFrame, seed: DataFrame) -> DataFrame:
     keys = _seed_keys(seed).select(F.col("station_key").alias("_key"), F.lit(True).alias("_in"))
     return (
-        per_station.join(F.broadcast(keys), F.col("station") == F.col("_key"), "left")
+        per_station.join(keys, F.col("station") == F.col("_key"), "left")
         .withColumn("in_seed", F.coalesce("_in", F.lit(False)))
         .drop("_key", "_in")
     )
@@ -189,6 +192,47 @@ def station_coordinates_from_trips(raw_new: DataFrame, seed: DataFrame) -> DataF
     return _with_in_seed(per_station, seed)
 
 
+def station_register(raw_old: DataFrame, raw_new: DataFrame, seed: DataFrame) -> DataFrame:
+    """One row per station over both layouts: its usual name, days of use, and whether the seed has it.
+
+    Stations are told apart by id, trimmed and without a decimal ending, so
+    ``31245.0`` in one file is ``31245`` in another. The usual name is the most
+    frequent, ties going to the first in code-point order. Uses are counted per
+    id and name first, so a busy station is no hot key.
+    """
+
+    def uses(trips: DataFrame, start: tuple[str, str, str], end: tuple[str, str, str]) -> DataFrame:
+        ends = [
+            F.struct(
+                F.regexp_replace(station_key(F.col(number).cast("string")), r"\.0+\z", "").alias("station_id"),
+                F.nullif(station_key(name), F.lit("")).alias("name"),
+                F.to_date(time).alias("day"),
+            )
+            for number, name, time in (start, end)
+        ]
+        return trips.select(F.inline(F.array(*ends))).where("station_id != ''")
+
+    old = uses(raw_old, ("start_station_number", "start_station", "start_date"), ("end_station_number", "end_station", "end_date"))
+    new = uses(raw_new, ("start_station_id", "start_station_name", "started_at"), ("end_station_id", "end_station_name", "ended_at"))
+    named = old.unionByName(new).groupBy("station_id", "name").agg(
+        F.count(F.lit(1)).alias("n"), F.min("day").alias("first_day"), F.max("day").alias("last_day")
+    )
+    usual = F.min(F.when(F.col("name").isNotNull(), F.struct((-F.col("n")).alias("less"), "name")))
+    per_station = named.groupBy("station_id").agg(
+        usual.alias("usual"),
+        F.count("name").alias("names"),
+        F.min("first_day").alias("first_day"),
+        F.max("last_day").alias("last_day"),
+        F.sum("n").alias("uses"),
+    )
+    keys = _seed_keys(seed)
+    return (
+        per_station.withColumn("name", F.col("usual.name"))
+        .join(keys, F.col("name") == F.col("station_key"), "left")
+        .select("station_id", "name", "names", "first_day", "last_day", "uses", F.col("station_key").isNotNull().alias("in_seed"))
+    )
+
+
 def _side_fill(side: str) -> list[Column]:
     seed_hit = F.col(f"_{side}_key").isNotNull()
     trip_hit = F.col(f"_{side}_tkey").isNotNull()
@@ -198,17 +242,17 @@ def _side_fill(side: str) -> list[Column]:
     return [lat, lng, source]
 
 
-def fill_old_coordinates(raw_old: DataFrame, raw_new: DataFrame, seed: DataFrame) -> DataFrame:
+def fill_old_coordinates(raw_old: DataFrame, derived: DataFrame, seed: DataFrame) -> DataFrame:
     """Old-layout trips with seed coordinates, falling back to trip-derived positions.
 
-    Only sides the seed misses take a position from
+    Only sides the seed misses take a position from ``derived``, the rows of
     :func:`station_coordinates_from_trips`, matched by trimmed,
     case-sensitive name; their labels are rebuilt from it. ``start_source``
     and ``end_source`` say where each side's position came from. The derived
     table has one row per station name, so the row count is that of the
-    cleaned old trips.
+    cleaned old trips. Pass it as a written table: Spark then knows how small it
+    is and broadcasts it instead of shuffling the trips by station.
     """
-    derived = station_coordinates_from_trips(raw_new, seed).select("station", "latitude", "longitude")
     joined = join_seed_coordinates(raw_old, seed)
     for side in ("start", "end"):
         d = derived.select(
@@ -319,3 +363,21 @@ SELECT CAST(start_date AS DATE) AS date, CAST(year(start_date) AS BIGINT) AS yea
   {sql_label('slat', 'slng')} AS start_loc, {sql_label('elat', 'elng')} AS end_loc,
   start_source, end_source
 FROM j"""
+
+
+def _sql_station_id(column: str) -> str:
+    return f"regexp_replace({sql_key(f'CAST({column} AS VARCHAR)')}, '\\.0+$', '')"
+
+
+STATION_REGISTER_SQL = _SEED_KEYSET + f""", uses AS (
+  SELECT {_sql_station_id('start_station_number')} AS station_id, start_station AS name, start_date AS t FROM trips_old
+  UNION ALL SELECT {_sql_station_id('end_station_number')}, end_station, end_date FROM trips_old
+  UNION ALL SELECT {_sql_station_id('start_station_id')}, start_station_name, started_at FROM trips_new
+  UNION ALL SELECT {_sql_station_id('end_station_id')}, end_station_name, ended_at FROM trips_new),
+named AS (SELECT station_id, nullif({sql_key('name')}, '') AS name, t FROM uses WHERE station_id <> ''),
+ranked AS (
+  SELECT station_id, name FROM named WHERE name IS NOT NULL GROUP BY station_id, name
+  QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY count(*) DESC, name) = 1)
+SELECT station_id, any_value(r.name) AS name, count(DISTINCT n.name) AS names, CAST(min(t) AS DATE) AS first_day,
+  CAST(max(t) AS DATE) AS last_day, count(*) AS uses, coalesce(any_value(r.name) IN (SELECT station_key FROM keys), false) AS in_seed
+FROM named n LEFT JOIN ranked r USING (station_id) GROUP BY station_id"""

@@ -99,6 +99,16 @@ def run_land_new_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.read_lake(spark, lake_root, "new")
 
 
+def run_backfill_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the months of 2019 to 2021 in a fresh lake and report what each month brought."""
+    return lake.backfill_months(spark, _landing(spark, tables_dir), f"{new_run_folder(spark, 'backfill')}/lake")
+
+
+def run_resend_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each resent export adds and removes, before it replaces the copy in the lake."""
+    return lake.resend_changes(_landing(spark, tables_dir))
+
+
 def run_csv_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Convert every landed plain CSV to Parquet, typed from that file alone."""
     files = route_files(_landing(spark, tables_dir)).where(F.col("kind") == "csv")

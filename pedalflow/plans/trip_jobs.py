@@ -12,9 +12,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pedalflow.config import new_run_folder, read_table
-from pedalflow.operators import checks, dedup, metrics, quality, stations, trips
+from pedalflow.operators import checks, dedup, metrics, movements, periods, quality, stations, trips
 from pedalflow.schemas import UNIFIED_TRIP_NAMES
 from pedalflow.sources.seed import keyed_seed, load_station_seed
 from pedalflow.sources.tables import publish_view, rebuild_partitioned_table, register_table
@@ -80,6 +81,25 @@ def run_build_unified_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rebuild_partitioned_table(unified, path, ["year", "month"], "start_time")
 
 
+def run_publish_model_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the four models under the names that dashboards query, and report what each view holds."""
+    i = load_inputs(spark, tables_dir)
+    unified = i.unified()
+    models = {
+        "clean_bike_data_old_format": trips.clean_old(i.raw_old, i.seed),
+        "clean_bike_data_new_format": trips.clean_new(i.raw_new),
+        "all_bike_data": unified,
+        "all_bike_data_daily_prop": metrics.daily_hourly_share(unified),
+    }
+    held = None
+    for name, model in models.items():
+        publish_view(model, name)
+        one = spark.table(name).agg(F.count(F.lit(1)).alias("rows"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+        one = one.select(F.lit(name).alias("view"), "*")
+        held = one if held is None else held.unionByName(one)
+    return held
+
+
 def run_rejected_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the dropped trips to a quarantine table and return it."""
     i = load_inputs(spark, tables_dir)
@@ -266,6 +286,36 @@ def run_implausible_speed_trips(spark: SparkSession, tables_dir: str) -> DataFra
     return metrics.implausible_speed_trips(_unified(spark, tables_dir))
 
 
+def run_metrics_by_time_and_place(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return periods.metrics_by_time_and_place(_unified(spark, tables_dir))
+
+
+def run_geo_shift_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return periods.geo_shift_by_period(_unified(spark, tables_dir))
+
+
+def run_ridership_against_usual(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return periods.ridership_against_usual(_unified(spark, tables_dir))
+
+
+# --- movements -----------------------------------------------------------------
+
+def run_bike_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return movements.bike_chains(_raw(spark, tables_dir, "trips_old"))
+
+
+def run_station_dwell_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return movements.station_dwell_gaps(_unified(spark, tables_dir))
+
+
+def run_commute_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return movements.commute_pairs(_unified(spark, tables_dir))
+
+
+def run_fleet_in_use_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return movements.fleet_in_use_daily(_unified(spark, tables_dir))
+
+
 # --- stations ------------------------------------------------------------------
 
 def run_station_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -294,7 +344,17 @@ def run_station_coordinates_from_trips(spark: SparkSession, tables_dir: str) ->
 
 def run_fill_old_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
     i = load_inputs(spark, tables_dir)
-    return stations.fill_old_coordinates(i.raw_old, i.raw_new, i.seed)
+    path = f"{new_run_folder(spark, 'fill_old_coordinates')}/station_coordinates"
+    stations.station_coordinates_from_trips(i.raw_new, i.seed).write.parquet(path)
+    return stations.fill_old_coordinates(i.raw_old, spark.read.parquet(path), i.seed)
+
+
+def run_station_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the station register as a table that other jobs can join, and return it."""
+    i = load_inputs(spark, tables_dir)
+    path = f"{new_run_folder(spark, 'station_register')}/station_register"
+    stations.station_register(i.raw_old, i.raw_new, i.seed).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 # --- raw-file audits -----------------------------------------------------------

@@ -60,6 +60,39 @@ def test_resend_without_records_replaces_the_month(spark, tmp_path):
     assert lake.read_lake(spark, root, "new").count() == 0
 
 
+def test_chosen_months_land_and_others_keep_their_rows(spark, tmp_path):
+    root = str(tmp_path)
+    march = ("202103-z01-tripdata.csv", 2, bytearray((HEADER + row("M1")).encode()))
+    april = ("202104-z01-tripdata.csv", 2, bytearray((HEADER + row("A1") + row("A2")).encode()))
+    broken = ("202104-z02-tripdata.zip", 2, bytearray(b"PK not an archive"))
+    lake.land_files(spark, listing(spark, [march]), root, f"{root}/m1", ("new",))
+    files = listing(spark, [("202103-z01-tripdata.csv", 9, bytearray(HEADER.encode())), april, broken])
+    for _ in range(2):
+        report = lake.backfill_months(spark, files, root, 202104, 202105).orderBy("source_month")
+        assert [tuple(r) for r in report.collect()] == [(202104, "new", 2, 1, 2), (202105, "new", 0, 0, 0)]
+        assert sorted(r.ride_id for r in lake.read_lake(spark, root, "new").collect()) == ["A1", "A2", "M1"]
+
+
+def test_resend_changes_counts_copies_and_ignores_column_order(spark):
+    name = "202104-z01-tripdata.csv"
+    columns = HEADER.strip().split(",")
+    turned = "\n".join(",".join(reversed(line.split(","))) for line in (",".join(columns), row("A").strip(), row("C").strip()))
+    files = listing(
+        spark,
+        [
+            (name, 2, bytearray((HEADER + row("A") + row("B") * 2).encode())),
+            ("resend/" + name, 5, bytearray(turned.encode())),
+            ("again/" + name, 7, bytearray((HEADER + row("C") + row("A")).encode())),
+            ("202105-z01-tripdata.csv", 3, bytearray((HEADER + row("D")).encode())),
+        ],
+    )
+    found = lake.resend_changes(files).collect()
+    assert sorted((r.change, r.copies, r.fields["ride_id"], r.to_path) for r in found) == [
+        ("added", 1, "C", "landing/2021/resend/" + name),
+        ("removed", 2, "B", "landing/2021/resend/" + name),
+    ]
+
+
 def test_refresh_works_with_one_layout_only(spark, tmp_path):
     files = listing(spark, [("202104-z01-tripdata.csv", 2, bytearray((HEADER + row("A1")).encode()))])
     stations = spark.createDataFrame([("Oak\t", 38.9, -77.0)], "station string, latitude double, longitude double")
