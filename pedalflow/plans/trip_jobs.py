@@ -114,11 +114,11 @@ def run_trip_filter_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trips.trip_filter_summary(i.raw_old, i.raw_new, i.seed)
 
 
-def run_stage_old_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Register the old lake as a table and rebuild the staged old table by date."""
+def run_stage_old_table(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Register the old lake as a table and rebuild the staged old table by date, replacing the one below ``root``."""
     lake = register_table(spark, "old_lake", f"{tables_dir.rstrip('/')}/trips_old.parquet")
     staged = trips.stage_old(lake)
-    path = f"{new_run_folder(spark, 'staged_old')}/staged_old"
+    path = f"{root or new_run_folder(spark, 'staged_old')}/staged_old"
     return publish_view(rebuild_partitioned_table(staged, path, "date", "start_date"), "staged_old")
 
 
@@ -129,13 +129,13 @@ _NEW_LAKE_READ_SCHEMA = (
 )
 
 
-def run_stage_new_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Register the new lake without its station ids and rebuild the staged new table."""
+def run_stage_new_table(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Register the new lake without its station ids and rebuild the staged new table, replacing the one below ``root``."""
     lake = register_table(
         spark, "new_lake", f"{tables_dir.rstrip('/')}/trips_new.parquet", _NEW_LAKE_READ_SCHEMA
     )
     staged = trips.stage_new(lake)
-    path = f"{new_run_folder(spark, 'staged_new')}/staged_new"
+    path = f"{root or new_run_folder(spark, 'staged_new')}/staged_new"
     return publish_view(rebuild_partitioned_table(staged, path, "date", "started_at"), "staged_new")
 
 

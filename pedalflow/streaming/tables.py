@@ -4,7 +4,8 @@ A running aggregate is kept by Spark's state store; each micro-batch emits
 only the keys it changed (output mode ``update``). Those rows are written to
 an *update log*: a Parquet table partitioned by ``batch_id``, where a replayed
 batch overwrites its own partition. The current table is the newest row per
-key in the log. Nothing is dropped as late, so no watermark is set; state is
+key in the log. Each run leaves a snapshot of it beside the log, so the next
+one reads that and only the batches since. Nothing is dropped as late, so no watermark is set; state is
 bounded by the number of keys (hours, or station-days), not by the number of
 trips.
 """
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -58,14 +60,34 @@ def write_update_log(updates: DataFrame, log_path: str, batch_id: int) -> None:
     )
 
 
+def _snapshots(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_latest(spark: SparkSession, log_path: str, keys: list[str], columns: list[str]) -> DataFrame:
-    """The current table: per key, the row of the latest batch that changed it."""
+    """The current table: per key, the row of the latest batch that changed it.
+
+    It is written as the snapshot of the log's last batch and read back from there.
+    """
+    path = f"{log_path}_snapshots"
     log = spark.read.parquet(log_path)
-    values = [c for c in columns if c not in keys]
-    latest = F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch_id")).alias("_row")
-    return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values]).select(
-        *columns
-    )
+    last = log.agg(F.max("batch_id")).first()[0]
+    before = _snapshots(spark, path)
+    through = before.agg(F.max("batch_id")).first()[0] if before is not None else None
+    if last is not None and last != through:
+        if through is not None:
+            log = log.where(F.col("batch_id") > through).unionByName(before.where(F.col("batch_id") == through))
+        values = [c for c in columns if c not in keys]
+        latest = F.max_by(F.struct(*values), "batch_id").alias("_row")
+        now = log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+        now.write.mode("overwrite").parquet(f"{path}/batch_id={last}")
+        return spark.read.parquet(f"{path}/batch_id={last}").select(*columns)
+    return (log if through is None else before.where(F.col("batch_id") == through)).select(*columns)
 
 
 def run_to_end(
