@@ -3,16 +3,16 @@
 Tokens are runs of characters between ASCII white space, with A-Z in lower case,
 and one end token closes every text. Counts cover every training text.
 
-The automaton's states are the most frequent tokens, with the empty history as
-its root. A pair of such tokens seen in the corpus is an arc with the smoothed
-log-probability of the second behind the first. For any other token the state's
-failure arc leads to the root at the cost of its backoff weight, and the root
-scores the token by its own count. Probabilities sum to 1 over the known tokens
-and one event for all unknown ones.
-
-The automaton has a fixed size, so it is broadcast, and a text is traversed
-where it lies. Only tokens too rare for it need the full table of counts: they
-are joined to it by hash, one row for each such token and text.
+Each frequent token is a state, and all rarer ones share one more. A pair of
+states seen at least ``least`` times is an arc. Where a state has no arc for the
+next token, its failure arc leads to the root, which scores the token by its own
+count. Probabilities sum to 1 over the known tokens and one event for all unknown
+ones.
+
+The states and the most frequent arcs have a bounded size, so they are broadcast,
+and a text is traversed where it lies. All other arcs and the counts of rarer
+tokens grow with the corpus. They stay in tables: the traversal notes where it
+needs them, and one join adds what they change.
 """
 
 from __future__ import annotations
@@ -23,80 +23,90 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pedalflow.llm.batches import append_columns, slices
+from pedalflow.llm.batches import slices
 from pedalflow.llm.kneser_ney import SortedHashes
 from pedalflow.llm.tables import written
 from pedalflow.llm.word_hashes import TOKENS, hash_words
 
 END = np.uint64(0x5EED0FE4DC0FFEE1)
-#: Tokens whose counts go along with the automaton, and those among them that are states.
-KNOWN, STATES = 1 << 19, 1 << 10
+#: Most states and most arcs that are broadcast.
+STATES, ARCS = 1 << 19, 1 << 21
+#: Pairs seen less often are left to the failure arc: they would mostly help texts to recall themselves.
+LEAST = 2
+#: How many observations of a state the root's distribution counts for.
+STRENGTH = 1000.0
 #: Tokens gathered in a task before their counts are handed on.
 HELD = 1 << 22
+#: Set in the keys of tokens, never in those of pairs.
+TOKEN_KEY = np.uint64(1 << 63)
 
 
 def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each text's tokens with the end token behind them, and offsets by text."""
     hashes, offsets = hash_words(texts, TOKENS)
-    return np.insert(hashes, offsets[1:], END), offsets + np.arange(len(offsets))
+    return np.insert(hashes, offsets[1:], END) | TOKEN_KEY, offsets + np.arange(len(offsets))
 
 
-def before(values: np.ndarray, offsets: np.ndarray, first: int) -> np.ndarray:
-    """The value in front of each place of the same text; ``first`` at its start."""
-    out = np.empty_like(values)
-    out[1:] = values[:-1]
-    out[offsets[:-1]] = first
-    return out
-
-
-@dataclass
 class Automaton:
-    index: SortedHashes
-    counts: np.ndarray
-    state: np.ndarray
-    arcs: SortedHashes | None
-    arc_weights: np.ndarray
-    failure: np.ndarray
-    total: int
-    kinds: int
-    discount: float
-    states: int
-
-    def traverse(self, hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each token its count (-1: not among those held here), its log10-probability (0 for those but for the failure arc), and whether an arc led on."""
-        place = self.index.find(hashes)
-        held = place >= 0
-        count = np.where(held, self.counts[place], -1)
-        state = np.where(held, self.state[place], self.states)
-        end = self.index.find(np.array([END]))[0]
-        history = before(state, offsets, self.state[end] if end >= 0 else self.states)
-        root = np.where(held, unigram(np.maximum(count, 1), self.total, self.kinds, self.discount), 0.0)
-        weight = self.failure[history] + root
-        if self.arcs is not None:
-            arc = self.arcs.find(history.astype(np.uint64) * np.uint64(self.states + 1) + state.astype(np.uint64))
-            weight = np.where(arc >= 0, self.arc_weights[arc], weight)
-        return count, weight, held
-
-
-def unigram(count: np.ndarray, total: int, kinds: int, discount: float) -> np.ndarray:
-    return np.log10((count - discount) / max(1, total))
+    """States with their counts; arcs are added once the pairs of states are counted."""
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, total: int, kinds: int, discount: float):
+        self.index, self.total, self.kinds, self.discount = SortedHashes(keys), total, kinds, discount
+        self.rare = len(keys)  # the state of all other tokens
+        self.counts = np.append(counts[self.index.order], 0)
+        share = (self.counts[:-1] - discount) / max(1, total)
+        self.root = np.log10(np.append(share, max(1 - share.sum(), 1e-12)))
+        self.set_arcs(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(self.rare + 1))
+
+    def set_arcs(self, pairs: np.ndarray, counts: np.ndarray, leaving: np.ndarray) -> None:
+        """``leaving``: for each state the counts of all its arcs, also of those that are not held here."""
+        self.failure = np.log10(STRENGTH / (leaving + STRENGTH))
+        self.arcs = SortedHashes(pairs.view(np.uint64))
+        self.gains = np.append(self.gain(pairs, counts)[self.arcs.order], 0)
+
+    def gain(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """What an arc adds to the log10-probability of the way over the root."""
+        return np.log10(1 + counts / (STRENGTH * 10 ** self.root[pairs % (self.rare + 1)]))
+
+    def states(self, hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(state, pair) of each token; a text starts in the state behind an end token."""
+        state = self.index.find(np.append(hashes, END | TOKEN_KEY))
+        state = np.where(state < 0, self.rare, state)
+        before = np.empty(len(hashes), np.int64)
+        before[1:] = state[:-2]
+        before[offsets[:-1]] = state[-1]
+        return state[:-1], before * (self.rare + 1) + state[:-1]
+
+    def traverse(self, hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """(state, pair, log10-probability, whether an arc was held) of each token. The shared state counts as one token."""
+        state, pair = self.states(hashes, offsets)
+        arc = self.arcs.find(pair.view(np.uint64))
+        return state, pair, self.failure[pair // (self.rare + 1)] + self.root[state] + self.gains[arc], arc >= 0
+
+    @property
+    def unknown(self) -> float:
+        """Log10-probability of an unknown token among those of the shared state."""
+        return float(np.log10(self.discount * self.kinds / self.total) - self.root[-1]) if self.total else 0.0
 
 
 @dataclass
 class CorpusModel:
-    counts: DataFrame
+    """``rest``: count and gain of each token and arc that the automaton does not hold."""
+
     automaton: Automaton
+    rest: DataFrame
 
 
-def _counted(docs: DataFrame, text_col: str, keys, schema: str) -> DataFrame:
-    """Sum the keys of all texts: in each task first, then over tasks."""
+def _counted(docs: DataFrame, text_col: str, make_keys) -> DataFrame:
+    """Count the keys of all texts: in each task first, then over tasks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find, held, size = keys(), [], 0
+        find, held, size = make_keys(), [], 0
 
         def flush() -> pa.RecordBatch:
             found, n = np.unique(np.concatenate(held), return_counts=True)
@@ -105,7 +115,7 @@ def _counted(docs: DataFrame, text_col: str, keys, schema: str) -> DataFrame:
         for batch in batches:
             texts = pa.compute.fill_null(batch.column(0), "")
             for at, n in slices(texts):
-                held.append(find(texts.slice(at, n)))
+                held.append(find(*token_hashes(texts.slice(at, n))))
                 size += len(held[-1])
                 if size > HELD:
                     yield flush()
@@ -113,61 +123,70 @@ def _counted(docs: DataFrame, text_col: str, keys, schema: str) -> DataFrame:
         if size:
             yield flush()
 
-    return docs.select(F.col(f"`{text_col}`")).mapInArrow(run, schema).groupBy("key").agg(F.sum("n").alias("n"))
+    return docs.select(F.col(f"`{text_col}`")).mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+
 
+def _split(counts: DataFrame, most: int) -> tuple[pa.Table, DataFrame]:
+    """The most frequent keys, ``most`` at most, and the others. Keys of about the same count stay together."""
+    level = F.floor(F.log2("n") * 16)
+    held, least = 0, None
+    for row in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):
+        held += row["count"]
+        if held > most:
+            break
+        least = row["level"]
+    if least is None:
+        return counts.limit(0).toArrow(), counts
+    return counts.where(level >= least).toArrow(), counts.where(level < least)
 
-def fit_automaton(docs: DataFrame, text_col: str = "text", known: int = KNOWN, states: int = STATES) -> CorpusModel:
-    """Count all tokens of ``docs`` and build the automaton. A null text counts as empty: it has the end token alone."""
-    context = docs.sparkSession.sparkContext
-    schema = "key long, n long"
-    counts = written(_counted(docs, text_col, lambda: lambda texts: token_hashes(texts)[0], schema), "token-counts")
+
+def fit_automaton(docs: DataFrame, text_col: str = "text", states: int = STATES, arcs: int = ARCS, least: int = LEAST) -> CorpusModel:
+    """Count all tokens and pairs of ``docs`` and build the automaton. A null text counts as empty: it has the end token alone."""
+    tokens = written(_counted(docs, text_col, lambda: lambda hashes, offsets: hashes), "token-counts")
     once = lambda k: F.count_if(F.col("n") == k)
-    total, kinds, singles, doubles = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n"), once(1), once(2)).first()
+    total, kinds, singles, doubles = tokens.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n"), once(1), once(2)).first()
     discount = min(0.9, max(0.1, singles / max(1, singles + 2 * doubles)))
-    top = counts.orderBy(F.desc("n"), "key").limit(known).toArrow()
-    keys, numbers = top["key"].to_numpy().view(np.uint64), top["n"].to_numpy()
-    rank = np.lexsort((keys, -numbers))
-    state = np.full(len(keys), states)
-    state[rank[:states]] = np.arange(len(rank[:states]))
-    index = SortedHashes(keys)
-    empty = np.zeros(0)
-    bare = Automaton(
-        index, np.append(numbers[index.order], 0), np.append(state[index.order], states), None, empty, np.zeros(states + 1), total, kinds, discount, states
-    )
-    shared = context.broadcast(bare)
-
-    def pairs():
-        bare = shared.value
-
-        def find(texts: pa.Array) -> np.ndarray:
-            hashes, offsets = token_hashes(texts)
-            state = bare.state[bare.index.find(hashes)]
-            end = bare.state[bare.index.find(np.array([END]))[0]]
-            history = before(state, offsets, end)
-            both = (state < states) & (history < states)
-            return (history * (states + 1) + state)[both].astype(np.uint64)
-
-        return find
-
-    if total:
-        seen = _counted(docs, text_col, pairs, schema).toArrow()  # at most `states` squared rows
-        _add_arcs(bare, seen["key"].to_numpy(), seen["n"].to_numpy(), keys, numbers, state)
-    return CorpusModel(counts, bare)
-
-
-def _add_arcs(model: Automaton, pair: np.ndarray, n: np.ndarray, keys: np.ndarray, numbers: np.ndarray, state: np.ndarray) -> None:
-    """Interpolated absolute discounting: what arcs lose goes to the failure arc."""
-    states = model.states
-    by_state = np.zeros(states + 1)
-    by_state[state[state < states]] = numbers[state < states]
-    history, follower = pair // (states + 1), pair % (states + 1)
-    own = np.maximum(n - 0.75, 0) / np.maximum(by_state[history], 1)
-    rest = 1 - np.bincount(history, own, states + 1)
-    rest[states] = 1
-    lower = 10 ** unigram(by_state[follower], model.total, model.kinds, model.discount)
-    model.failure = np.log10(np.maximum(rest, 1e-12))
-    model.arcs = SortedHashes(pair.astype(np.uint64))
-    model.arc_weights = np.append(np.log10(own + rest[history] * lower)[model.arcs.order], 0)
+    top, rare = _split(tokens, states)
+    model = Automaton(top["key"].to_numpy().view(np.uint64), top["n"].to_numpy(), total, kinds, discount)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def pair_keys():
+        known = shared.value
+        return lambda hashes, offsets: known.states(hashes, offsets)[1]
+
+    pairs = written(_counted(docs, text_col, pair_keys).where(F.col("n") >= least), "pair-counts")
+    leaving = pairs.groupBy(F.floor(F.col("key") / (model.rare + 1)).alias("state")).agg(F.sum("n").alias("n")).toArrow()
+    by_state = np.zeros(model.rare + 1)
+    by_state[leaving["state"].to_numpy()] = leaving["n"].to_numpy()
+    held, others = _split(pairs, arcs)
+
+    def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key, n = batch.column(0), batch.column(1).to_numpy()
+            yield pa.RecordBatch.from_arrays([key, pa.array(np.zeros(len(n), np.int64)), pa.array(shared.value.gain(key.to_numpy(), n))], names=["key", "count", "gain"])
+
+    own = F.log10((F.col("n") - discount) / max(1, total)) - F.lit(float(model.root[-1] + model.unknown))
+    rest = rare.select("key", F.col("n").alias("count"), own.alias("gain")).unionByName(others.mapInArrow(gains, "key long, count long, gain double"))
+    model.set_arcs(held["key"].to_numpy(), held["n"].to_numpy(), by_state)
+    return CorpusModel(model, rest)
+
+
+def _needed(known: Automaton, texts: pa.Array) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Sums by text (tokens, known tokens, base score, score), and (text, key, n) of what the automaton does not hold."""
+    hashes, offsets = token_hashes(texts)
+    state, pair, weight, held = known.traverse(hashes, offsets)
+    text = np.repeat(np.arange(len(texts)), np.diff(offsets))
+    rare = state == known.rare
+    base = np.log10((known.counts[state] + 0.1) / (known.total + 0.1 * (known.kinds + 1)))
+    sums = [np.bincount(text, v, len(texts)) for v in (~rare, base, weight + rare * known.unknown)]
+    owner = np.concatenate([text[rare], text[~held]])
+    keys = np.concatenate([hashes[rare].view(np.int64), pair[~held]])
+    order = np.lexsort((keys, owner))
+    owner, keys = owner[order], keys[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])
+    at = np.flatnonzero(new)
+    return [np.diff(offsets), sums[0].astype(np.int64), *sums[1:]], [owner[at], keys[at], np.diff(np.append(at, len(keys)))]
 
 
 def score_texts(docs: DataFrame, model: CorpusModel, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -175,74 +194,51 @@ def score_texts(docs: DataFrame, model: CorpusModel, text_col: str = "text", kee
 
     ``score`` is the automaton's log10-probability of the text. ``base_score`` is
     that of single tokens with 0.1 added to each count, for comparison.
-    ``n_known`` counts the tokens that occur in the training texts.
+    ``n_known`` counts the tokens that occur in the training texts. The columns
+    in ``keep`` travel through the join, so name only those that are needed.
     """
-    keep = list(docs.columns if keep is None else keep)
-    automaton = model.automaton
-    shared = docs.sparkSession.sparkContext.broadcast(automaton)
-    total, kinds, discount = automaton.total, automaton.kinds, automaton.discount
-    scale = total + 0.1 * (kinds + 1)
-    rare_type = pa.list_(pa.struct([("key", pa.int64()), ("n", pa.int64())]))
-
-    def make_scorer():
-        known = shared.value
-
-        def score(texts: pa.Array) -> list[pa.Array]:
-            hashes, offsets = token_hashes(texts)
-            count, weight, held = known.traverse(hashes, offsets)
-            text = np.repeat(np.arange(len(texts)), np.diff(offsets))
-            base = np.where(held, np.log10((np.maximum(count, 0) + 0.1) / scale), 0.0)
-            sums = [np.bincount(text, v, len(texts)) for v in (base, weight, held)]
-            rare = np.flatnonzero(~held)
-            order = rare[np.lexsort((hashes[rare], text[rare]))]
-            new = np.ones(len(order), bool)
-            new[1:] = (hashes[order][1:] != hashes[order][:-1]) | (text[order][1:] != text[order][:-1])
-            at = np.flatnonzero(new)
-            pairs = pa.StructArray.from_arrays(
-                [pa.array(hashes[order][at].view(np.int64)), pa.array(np.diff(np.append(at, len(order))), pa.int64())], names=["key", "n"]
-            )
-            edges = np.searchsorted(text[order][at], np.arange(len(texts) + 1)).astype(np.int32)
-            return [
-                pa.array(np.diff(offsets), pa.int64()),
-                pa.array(sums[2].astype(np.int64)),
-                pa.array(sums[0]),
-                pa.array(sums[1]),
-                pa.ListArray.from_arrays(pa.array(edges), pairs).cast(rare_type),
-            ]
-
-        return score
-
-    rare = T.ArrayType(T.StructType([T.StructField("key", T.LongType()), T.StructField("n", T.LongType())]))
-    fields = [
+    sums = [
         T.StructField("n_tokens", T.LongType()),
         T.StructField("n_known", T.LongType()),
         T.StructField("base_score", T.DoubleType()),
         T.StructField("score", T.DoubleType()),
-        T.StructField("_rare", rare),
     ]
-    walked = append_columns(docs, text_col, fields, make_scorer, keep)
-    walked = written(walked.withColumn("_row", F.monotonically_increasing_id()), "token-walks")
-    pairs = walked.select("_row", F.inline("_rare"))
-    count: Column = F.coalesce("count", F.lit(0))
-    n = F.col("n")
-    unknown = max(discount * kinds / total, 1e-12) if total else 1.0
-    own = F.when(count > 0, F.log10((count - discount) / F.lit(float(max(1, total))))).otherwise(F.log10(F.lit(unknown)))
-    found = (
-        pairs.join(model.counts.withColumnRenamed("n", "count"), "key", "left")
-        .groupBy("_row")
-        .agg(
-            F.sum(F.when(count > 0, n).otherwise(0)).alias("_known"),
-            F.sum(n * F.log10((count + 0.1) / F.lit(scale))).alias("_base"),
-            F.sum(n * own).alias("_score"),
-        )
+    new = {f.name for f in sums} | {"train_tokens"}
+    kept = [c for c in (docs.columns if keep is None else keep) if c.lower() not in new]
+    shared = docs.sparkSession.sparkContext.broadcast(model.automaton)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row with ``head`` for every text, and one without for everything that it needs from the tables."""
+        known, row = shared.value, TaskContext.get().partitionId() << 33
+        for batch in batches:
+            texts = pa.compute.fill_null(batch.column(0), "")
+            for at, n in slices(texts):
+                numbers, (owner, keys, times) = _needed(known, texts.slice(at, n))
+                columns = [c.slice(at, n) for c in batch.columns[1:]] + [pa.array(v) for v in numbers]
+                head = pa.StructArray.from_arrays(columns, names=[*kept, *[f.name for f in sums]])
+                rows = np.arange(row, row + n)
+                # Keys of heads match nothing, and all differ, so that they spread over the join's tasks.
+                for part in ([rows, rows | (1 << 62), np.zeros(n, np.int64), head], [rows[owner], keys, times, pa.nulls(len(keys), head.type)]):
+                    yield pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in part], names=["row", "key", "times", "head"])
+                row += n
+
+    schema = T.StructType(
+        [T.StructField(c, T.LongType()) for c in ("row", "key", "times")] + [T.StructField("head", T.StructType([docs.schema[c] for c in kept] + sums))]
+    )
+    walked = docs.select(F.col(f"`{text_col}`").alias("_text"), *[F.col(f"`{c}`") for c in kept]).mapInArrow(run, schema)
+    found = walked.join(model.rest, "key", "left").where("head is not null or gain is not null")
+    times = F.col("times")
+    whole = found.groupBy("row").agg(
+        F.first("head", ignorenulls=True).alias("head"),
+        F.sum(F.when(F.col("count") > 0, times).otherwise(0)).alias("known"),
+        F.coalesce(F.sum(times * F.log10((F.col("count") + 0.1) / 0.1)), F.lit(0.0)).alias("base"),
+        F.coalesce(F.sum(times * F.col("gain")), F.lit(0.0)).alias("gain"),
     )
-    kept = [F.col(f"`{c}`") for c in keep if c not in {f.name for f in fields} | {"train_tokens"}]
-    plus = lambda a, b: (F.col(a) + F.coalesce(b, F.lit(0))).alias(a)
-    return walked.join(found, "_row", "left").select(
-        *kept,
-        "n_tokens",
-        plus("n_known", "_known"),
-        F.lit(int(total)).cast("long").alias("train_tokens"),
-        plus("base_score", "_base"),
-        plus("score", "_score"),
+    return whole.select(
+        *[F.col(f"head.`{c}`") for c in kept],
+        "head.n_tokens",
+        (F.col("head.n_known") + F.col("known")).alias("n_known"),
+        F.lit(int(model.automaton.total)).cast("long").alias("train_tokens"),
+        (F.col("head.base_score") + F.col("base")).alias("base_score"),
+        (F.col("head.score") + F.col("gain")).alias("score"),
     )

@@ -225,33 +225,45 @@ def test_toxicity_and_quality_on_held_out_texts(spark, odd, empty):
     assert quality_lines.fit_quality(docs, labels.where("quality = 1")) is None
 
 
-def test_text_probabilities_sum_to_one_and_counts_match(spark, odd, empty):
+@pytest.mark.parametrize("held", [{"states": 1000, "arcs": 1000}, {"states": 6, "arcs": 5}, {"states": 0, "arcs": 0}])
+def test_text_probabilities_match_brute_force_and_sum_to_one(spark, odd, empty, held):
+    """Whatever the automaton holds itself, every count takes effect."""
     pick = random.Random(11)
     texts = [" ".join(pick.choice("abcdeF") * pick.choice([1, 1, 2]) for _ in range(30)) for _ in range(40)]
     docs = spark.createDataFrame(list(enumerate([*texts, None])), "doc_id long, text string")
-    model = lm_scoring.fit_automaton(docs, known=8, states=4)
+    model = lm_scoring.fit_automaton(docs, **held)
+    automaton = model.automaton
     tokens = lambda t: [*(t or "").lower().split(), None]
     counts = Counter(w for t in [*texts, None] for w in tokens(t))
     total, kinds = sum(counts.values()), len(counts)
+    states = {w for w in counts if automaton.index.find(lm_scoring.token_hashes(pa.array([w or ""]))[0])[0] >= 0}
+    assert len(states) == automaton.rare <= held["states"]
+    state = lambda w: w if w in states else "rare"
+    pairs = Counter((state(a), state(b)) for t in [*texts, None] for a, b in zip([None, *tokens(t)], tokens(t)))
+    pairs = {p: n for p, n in pairs.items() if n >= lm_scoring.LEAST}
+    alone = lambda w: (counts[w] - automaton.discount if w in counts else automaton.discount * kinds) / total
+    root = {w: alone(w) for w in states}
+    root["rare"] = 1 - sum(root.values())
+
+    def chance(before, w):
+        leaving = sum(n for (a, _), n in pairs.items() if a == state(before))
+        own = (pairs.get((state(before), state(w)), 0) + lm_scoring.STRENGTH * root[state(w)]) / (leaving + lm_scoring.STRENGTH)
+        return own if w in states else own * alone(w) / root["rare"]
+
+    for before in (None, "a", "ee", "unseen"):
+        assert math.isclose(sum(chance(before, w) for w in [*counts, "unseen"]), 1, rel_tol=1e-9)
     new = spark.createDataFrame([(0, "a b zz q q"), (1, ""), (2, None), (3, "a b zz q q")], "doc_id long, text string")
-    for r in lm_scoring.score_texts(new.unionByName(docs), model).collect():
+    rows = lm_scoring.score_texts(new.unionByName(docs), model).collect()
+    assert len(rows) == 4 + len(texts) + 1
+    for r in rows:
         own = tokens(r.text)
         base = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (kinds + 1))) for w in own)
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(counts[w] > 0 for w in own), total)
         assert math.isclose(r.base_score, base, rel_tol=1e-9)
-    # Behind any token, the probabilities of all next tokens and of an unknown one sum to 1.
-    whole = lm_scoring.fit_automaton(docs, known=1000, states=4).automaton
-    for first in ("a", "b", "ee"):
-        nexts = [w for w in counts if w] + [""]
-        hashes, offsets = lm_scoring.token_hashes(pa.array([f"{first} {w}" for w in nexts] + [f"{first} unseen"]))
-        _, weight, held = whole.traverse(hashes, offsets)
-        second = offsets[:-1] + 1
-        assert held[second[:-1]].all() and not held[second[-1]]
-        unknown = 10 ** weight[second[-1]] * whole.discount * kinds / total
-        assert math.isclose((10 ** weight[second[:-1]]).sum() + unknown, 1, rel_tol=1e-9)
+        assert math.isclose(r.score, sum(math.log10(chance(a, w)) for a, w in zip([None, *own], own)), rel_tol=1e-6)
     for some in (odd, empty):
         assert lm_scoring.score_texts(some, model).count() == some.count()
-    nothing = lm_scoring.fit_automaton(docs.limit(0))
+    nothing = lm_scoring.fit_automaton(docs.limit(0), **held)
     assert all(r.train_tokens == 0 and r.score == 0 for r in lm_scoring.score_texts(new, nothing).collect())
 
 
