@@ -8,7 +8,6 @@ landing folder with :func:`pedalflow.sources.landing.read_landing_area`.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +28,12 @@ def _decoded(spark: SparkSession, tables_dir: str, with_records: bool) -> DataFr
     return archives.decode_landed_files(route_files(_landing(spark, tables_dir)), with_records)
 
 
+def _written(decoded: DataFrame, path: str) -> DataFrame:
+    """Decoded rows kept as a table, so that several jobs read them without decoding again."""
+    decoded.write.partitionBy("status").parquet(path)
+    return decoded.sparkSession.read.schema(archives.DECODED_SCHEMA).parquet(path)
+
+
 def run_archive_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Route every landed file by its name; content is never read."""
     return archive_routing(_landing(spark, tables_dir))
@@ -44,10 +49,9 @@ def run_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Records whose field count differs from their header's go to a quarantine table.
     """
-    path = f"{new_run_folder(spark, 'csv_scan')}/decoded"
-    _decoded(spark, tables_dir, with_records=True).write.partitionBy("status").parquet(path)
-    decoded = spark.read.schema(archives.DECODED_SCHEMA).parquet(path)
-    archives.malformed_records(decoded).write.parquet(f"{path.removesuffix('decoded')}quarantine/malformed_records")
+    root = new_run_folder(spark, "csv_scan")
+    decoded = _written(_decoded(spark, tables_dir, with_records=True), f"{root}/decoded")
+    archives.malformed_records(decoded).write.parquet(f"{root}/quarantine/malformed_records")
     return archives.csv_records(decoded)
 
 
@@ -112,17 +116,9 @@ def run_resend_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_csv_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Convert every landed plain CSV to Parquet, typed from that file alone."""
     files = route_files(_landing(spark, tables_dir)).where(F.col("kind") == "csv")
-    decoded = archives.decode_landed_files(files).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        out = conversion.convert_csv_files(
-            spark,
-            archives.csv_records(decoded),
-            archives.csv_sources(decoded),
-            f"{new_run_folder(spark, 'csv_to_parquet')}",
-        )
-    finally:
-        decoded.unpersist()
-    return out
+    root = new_run_folder(spark, "csv_to_parquet")
+    decoded = _written(archives.decode_landed_files(files), f"{root}/decoded")
+    return conversion.convert_csv_files(archives.csv_records(decoded), archives.csv_sources(decoded), f"{root}/converted")
 
 
 def refresh_from_landing(spark: SparkSession, files: DataFrame, stations: DataFrame, root: str) -> DataFrame:

@@ -105,7 +105,7 @@ def run_rejected_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     i = load_inputs(spark, tables_dir)
     rejected = trips.rejected_trips(i.raw_old, i.raw_new, i.seed)
     path = f"{new_run_folder(spark, 'rejected_trips')}/rejected_trips"
-    rejected.write.mode("overwrite").parquet(path)
+    rejected.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -178,7 +178,7 @@ def run_dashboard_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFra
     """Compute the daily dashboard table and write it for the dashboard to read."""
     daily = metrics.dashboard_daily_metrics(_unified(spark, tables_dir))
     path = f"{new_run_folder(spark, 'dashboard')}/daily_metrics"
-    daily.write.mode("overwrite").parquet(path)
+    daily.write.parquet(path)
     return spark.read.parquet(path)
 
 

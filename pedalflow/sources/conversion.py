@@ -9,14 +9,13 @@ into one process.
 
 from __future__ import annotations
 
-import hashlib
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Candidate types, narrowest first; a column takes the first that fits all values.
 INFERRED_TYPES = ["bigint", "double", "timestamp_ntz"]
+# Name of the output that sources without records share.
+NO_RECORDS = "none"
 
 
 def infer_column_types(records: DataFrame) -> DataFrame:
@@ -37,95 +36,81 @@ def infer_column_types(records: DataFrame) -> DataFrame:
     return per_column.select("path", "member", "column", chosen.alias("type"))
 
 
-# A file list this long or shorter is broadcast to the record scan; a longer
-# one is joined by shuffle.
-FILE_LIST_BROADCAST_MAX = 100_000
-
-
-def convert_csv_files(
-    spark: SparkSession, records: DataFrame, sources: DataFrame, out_root: str
-) -> DataFrame:
-    """Write each CSV source's records as Parquet typed by its own inferred schema.
-
-    ``records`` are :func:`pedalflow.sources.archives.csv_records` rows and
-    ``sources`` the CSV sources with their normalised header names. Returns
-    one row per converted file: its path, the Parquet folder, the rows written
-    (its well-formed records) and the inferred schema as DDL.
+def typed_sources(records: DataFrame, sources: DataFrame) -> DataFrame:
+    """Per CSV source: its columns with their types, its rows, and the folder and name of its Parquet output.
 
-    Inference is one aggregation over all records. Files whose inferred
-    schemas agree are then written together by one job, partitioned by file,
-    so the number of jobs grows with the variety of schemas rather than the
-    number of files, and each job reads only its own files' records. Within
-    a file, rows keep their record order; a large file is range-split on its
-    record number across tasks.
+    Sources with equal columns share a folder. Those without records also share a
+    name. Other names hold a digest of where the source came from, so that two
+    landed copies of the same export (a resend, say) keep apart.
     """
-    types = {
-        (r["path"], r["member"], r["column"]): r["type"]
-        for r in infer_column_types(records).collect()
-    }
-    # Rows written per file: its well-formed records (malformed ones are quarantined).
-    written = {
-        (r["path"], r["member"]): r["count"] for r in records.groupBy("path", "member").count().collect()
-    }
-    groups: dict[tuple, list] = {}
-    outputs = []
-    for src in sources.select("path", "member", "names").collect():
-        path, member = src["path"], src["member"]
-        names = list(dict.fromkeys(src["names"] or []))
-        typed = tuple((n, types.get((path, member, n), "string")) for n in names)
-        ddl = ", ".join(f"`{n}` {t}" for n, t in typed)
-        rows = int(written.get((path, member), 0))
-        groups.setdefault(typed, []).append((path, member, _output_name(path, member), rows, ddl))
-    for i, (typed, files) in enumerate(sorted(groups.items(), key=lambda kv: str(kv[0]))):
-        folder = f"{out_root}/schema-{i:04d}"
-        file_map = spark.createDataFrame(
-            [(path, member, name) for path, member, name, _, _ in files],
-            "_path string, _member string, _file string",
-        )
-        if len(files) <= FILE_LIST_BROADCAST_MAX:
-            file_map = F.broadcast(file_map)
-        cols = [
-            (F.col("fields")[n] if t == "string" else F.col("fields")[n].try_cast(t)).alias(n)
-            for n, t in typed
-        ]
-        (
-            records.join(
-                file_map,
-                (F.col("path") == F.col("_path")) & F.col("member").eqNullSafe(F.col("_member")),
-            )
-            .select(*cols, "_file", "record")
-            .repartitionByRange("_file", "record")
-            .sortWithinPartitions("_file", "record")
-            .drop("record")
-            .write.mode("overwrite")
-            .partitionBy("_file")
-            .parquet(folder)
+    member = F.coalesce("member", F.lit(""))
+    key = ["path", "_member"]
+    types = infer_column_types(records).groupBy("path", member.alias("_member")).agg(
+        F.map_from_entries(F.collect_list(F.struct("column", "type"))).alias("types")
+    )
+    counts = records.groupBy("path", member.alias("_member")).agg(F.count(F.lit(1)).alias("rows"))
+    found = sources.withColumn("_member", member).join(types, key, "left").join(counts, key, "left")
+    columns = F.transform(
+        F.array_distinct(F.coalesce("names", F.array().cast("array<string>"))),
+        lambda n: F.struct(n.alias("name"), F.coalesce(F.col("types")[n], F.lit("string")).alias("type")),
+    )
+    ddl = F.array_join(F.transform("columns", lambda c: F.concat(F.lit("`"), c["name"], F.lit("` "), c["type"])), ", ")
+    base = F.substring_index(F.coalesce("member", "path"), "/", -1)
+    stem = F.regexp_replace(F.regexp_replace(base, r"(?i)\.csv$", ""), r"[^\p{L}\p{N}_-]", "_")
+    digest = F.substring(F.sha1(F.concat("path", F.lit("\0"), "_member")), 1, 10)
+    return (
+        found.withColumn("columns", columns)
+        .withColumn("inferred_schema", ddl)
+        .select(
+            "path",
+            "member",
+            "columns",
+            "inferred_schema",
+            F.coalesce("rows", F.lit(0)).alias("rows"),
+            F.concat(F.lit("schema-"), F.substring(F.sha1("inferred_schema"), 1, 10)).alias("folder"),
+            F.when(F.col("rows") > 0, F.concat_ws("-", stem, digest)).otherwise(NO_RECORDS).alias("name"),
         )
-        for path, member, name, rows, ddl in files:
-            target = f"{folder}/_file={name}"
-            if rows == 0:
-                # A file without records still gets its schema on disk.
-                spark.createDataFrame([], ddl or "`_empty` string").write.mode("overwrite").parquet(target)
-            outputs.append((path, member, target, rows, ddl))
-    schema = T.StructType(
-        [
-            T.StructField("path", T.StringType()),
-            T.StructField("member", T.StringType()),
-            T.StructField("parquet_path", T.StringType()),
-            T.StructField("rows", T.LongType()),
-            T.StructField("inferred_schema", T.StringType()),
-        ]
     )
-    return spark.createDataFrame(outputs, schema)
 
 
-def _output_name(path: str, member: str | None) -> str:
-    """A folder name for one CSV source: its stem plus a digest of where it came from.
+def convert_csv_files(records: DataFrame, sources: DataFrame, out_root: str) -> DataFrame:
+    """Write each CSV source's records as Parquet typed by its own inferred schema.
 
-    Two landed copies of the same export (a resend, say) keep apart.
+    ``records`` are :func:`pedalflow.sources.archives.csv_records` rows,
+    ``sources`` the CSV sources with their normalised header names, and
+    ``out_root`` a new folder. Returns one row per converted file: its path, the
+    Parquet folder, the rows written (its well-formed records) and the inferred
+    schema as DDL.
+
+    Inference is one aggregation over all records, and its result is a table.
+    Files whose inferred schemas agree are then written together by one job,
+    partitioned by file. So jobs, and what the driver holds, grow with the
+    variety of schemas and not with the number of files. Within a file, rows
+    keep their record order; a large file is range-split on its record number
+    across tasks.
     """
-    base = (member or path).rsplit("/", 1)[-1]
-    stem = base[:-4] if base.lower().endswith(".csv") else base
-    safe = "".join(ch if ch.isalnum() or ch in "-_" else "_" for ch in stem)
-    digest = hashlib.sha1(f"{path}\0{member or ''}".encode()).hexdigest()[:10]
-    return f"{safe}-{digest}"
+    typed_sources(records, sources).write.parquet(f"{out_root}/sources")
+    files = records.sparkSession.read.parquet(f"{out_root}/sources")
+    filled = F.col("rows") > 0
+    for schema in files.groupBy("folder", "columns").agg(F.bool_or(filled).alias("some"), F.bool_or(~filled).alias("none")).collect():
+        columns = [F.col("fields")[c.name].try_cast(c.type).alias(c.name) for c in schema["columns"]]
+        folder = f"{out_root}/{schema['folder']}"
+        if schema["some"]:
+            of_schema = files.where(filled & (F.col("folder") == schema["folder"])).select(
+                F.col("path").alias("_path"), F.col("member").alias("_member"), F.col("name").alias("_file")
+            )
+            (
+                records.join(of_schema, (F.col("path") == F.col("_path")) & F.col("member").eqNullSafe(F.col("_member")))
+                .select(*columns, "_file", "record")
+                .repartitionByRange("_file", "record")
+                .sortWithinPartitions("_file", "record")
+                .drop("record")
+                .write.partitionBy("_file")
+                .parquet(folder)
+            )
+        if schema["none"]:
+            # Parquet needs a column, which a file without a header lacks.
+            empty = records.limit(0).select(*(columns or [F.lit("").alias("_empty")]))
+            empty.write.parquet(f"{folder}/_file={NO_RECORDS}")
+    target = F.concat(F.lit(f"{out_root}/"), "folder", F.lit("/_file="), "name")
+    return files.select("path", "member", target.alias("parquet_path"), "rows", "inferred_schema")
