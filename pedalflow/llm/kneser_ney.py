@@ -86,24 +86,22 @@ class KneserNey:
             if k > 1:
                 lower = lower[np.searchsorted(levels[k - 1][0], keys & self.mask[k - 1])]
             common = counts.sum(1) >= least
-            if k > 1:
-                keys, counts, lower = keys[common], counts[common], lower[common]
-                levels[k] = keys, counts
-            else:
-                counts = counts * common[:, None]
             once, twice = (counts == 1).sum(0), (counts == 2).sum(0)
             discount = np.clip(once / np.maximum(once + 2 * twice, 1), 0.1, 0.9)
             contexts, at = np.unique(keys >> self.bits if k > 1 else np.zeros_like(keys), return_inverse=True)
             total = _sum_by(at, counts, len(contexts))
-            kinds = _sum_by(at, (counts > 0).astype(float), len(contexts))
-            rest = np.where(total > 0, discount * kinds / np.maximum(total, 1), 1.0)
-            lower = np.maximum(counts - discount, 0) / np.maximum(total, 1)[at] + rest[at] * lower
-            index, places = SortedHashes(keys), SortedHashes(contexts)
+            # What rare n-grams would take goes to the shorter ones, like the discounts.
+            own = np.maximum(counts - discount, 0) * common[:, None] / np.maximum(total, 1)[at]
+            rest = np.clip(1 - _sum_by(at, own, len(contexts)), 1e-9, 1)
+            lower = own + rest[at] * lower
+            held = common if k > 1 else np.ones(len(keys), bool)
+            used = np.unique(at[held])
+            index, places = SortedHashes(keys[held]), SortedHashes(contexts[used])
             self.tables[k] = (
                 index,
-                _rows(np.log(lower)[index.order]),
+                _rows(np.log(lower[held])[index.order]),
                 places,
-                _rows(np.log(rest)[places.order]),
+                _rows(np.log(rest[used])[places.order]),
             )
 
     def log_probabilities(self, grams: np.ndarray, k: int | None = None) -> np.ndarray:
