@@ -9,12 +9,15 @@ also sees the part of it that clear words contribute.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from pedalflow.llm.batches import append_columns
+from pedalflow.llm.dart_minhash import weighted_elements
 from pedalflow.llm.kneser_ney import KneserNey, count_grams, sum_by_text
 from pedalflow.llm.logistic import Logistic
 from pedalflow.llm.sampling import labelled_texts
@@ -37,6 +40,22 @@ def word_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (before << np.uint64(32)) | words, offsets
 
 
+def new_lines(texts: Iterable[str]) -> list[str]:
+    """The texts without lines that an earlier one has: a passage that texts share by copying isn't typical of their class."""
+    seen: set[str] = set()
+    out = []
+    for text in texts:
+        lines = dict.fromkeys(text.split("\n"))
+        out.append("\n".join(line for line in lines if line not in seen))
+        seen |= lines.keys()
+    return out
+
+
+def distinct_grams(texts: pa.Array) -> np.ndarray:
+    """Each text's pairs of words, once each: one text that repeats a word at length doesn't make it typical of a class."""
+    return weighted_elements(*word_grams(texts))[0]
+
+
 class ToxicityModel:
     """Fitted on texts and their labels: 1 for toxic, 0 for ordinary. ``prior`` is the share of toxic documents at large.
 
@@ -47,7 +66,7 @@ class ToxicityModel:
         y = np.array(labels)
         fit = np.arange(len(y)) % 3 != 2
         grams = [
-            count_grams([word_grams(pa.array([t for t, own, f in zip(texts, y, fit, strict=True) if f and own == c], pa.string()))[0]])
+            count_grams([distinct_grams(pa.array(new_lines(t for t, own, f in zip(texts, y, fit, strict=True) if f and own == c), pa.string()))])
             for c in (0, 1)
         ]
         rest = pa.array([t for t, f in zip(texts, fit, strict=True) if not f], pa.string())

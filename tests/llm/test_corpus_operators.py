@@ -225,6 +225,17 @@ def test_toxicity_and_quality_on_held_out_texts(spark, odd, empty):
     assert quality_lines.fit_quality(docs, labels.where("quality = 1")) is None
 
 
+def test_copied_passages_and_repeated_words_do_not_mark_a_class():
+    shared, insult = " ".join(made_up(40, 12)), "vilest"  # the made-up insult
+    toxic = [f"{shared}\n{' '.join(made_up(40, i))} {insult}" for i in range(30)]
+    plain = [" ".join(made_up(40, i)) for i in range(100, 190)]
+    plain[0] += " again" * 500
+    model = toxicity.ToxicityModel([*toxic, *plain], [1] * 30 + [0] * 90)
+    scores = model.score(pa.array([f"{shared} {' '.join(made_up(40, 500))}", f"{' '.join(made_up(40, 501))} {insult}", " ".join(made_up(40, 502))]))
+    assert scores[1] > 0.5 > max(scores[0], scores[2])
+    assert toxicity.new_lines(["a\nb\na", "a\nc", ""]) == ["a\nb", "c", ""]
+
+
 @pytest.mark.parametrize("held", [{"states": 1000, "arcs": 1000}, {"states": 6, "arcs": 5}, {"states": 0, "arcs": 0}])
 def test_text_probabilities_match_brute_force_and_sum_to_one(spark, odd, empty, held):
     """Whatever the automaton holds itself, every count takes effect."""
