@@ -48,6 +48,18 @@ def normalise(value):
     return value
 
 
+#: Spark's name for each type that the SQL returns.
+TYPES = {
+    "BIGINT": "bigint",
+    "INTEGER": "int",
+    "DOUBLE": "double",
+    "VARCHAR": "string",
+    "TIMESTAMP": "timestamp_ntz",
+    "DATE": "date",
+    "BOOLEAN": "boolean",
+}
+
+
 def _order(row):
     return tuple((v is None, str(v)) for v in row)
 
@@ -58,12 +70,11 @@ def as_bag(rows) -> list[tuple]:
 
 
 def assert_same_as_sql(df, con, sql: str) -> None:
-    """The DataFrame and the SQL give the same columns and the same bag of rows."""
+    """The DataFrame and the SQL give the same columns, of the same types, and the same bag of rows."""
     got = df.collect()
-    cur = con.execute(sql)
-    want_cols = [d[0] for d in cur.description]
-    want = cur.fetchall()
-    assert [c.lower() for c in df.columns] == [c.lower() for c in want_cols]
+    columns = con.execute(f"DESCRIBE {sql}").fetchall()
+    assert [(c.lower(), t) for c, t in df.dtypes] == [(c[0].lower(), TYPES.get(c[1], c[1])) for c in columns]
+    want = con.execute(sql).fetchall()
     a, b = as_bag(got), as_bag(want)
     if a != b:
         only_spark = [r for r in a if r not in set(b)][:5]
