@@ -1,14 +1,16 @@
 """Group documents that are copies or near copies of each other.
 
 Documents are compared as sets of five-word shingles, weighted by how often they
-occur. DartMinHash signatures are cut into bands; documents that agree in a whole
-band meet in a bucket, and their signatures decide whether they are at least 0.8
-alike. Connected documents form a class.
-
-Nothing here grows with the square of a group. Equal texts are one node from the
-start. A bucket yields one link for each member, to the first member that it is
-connected to. A bucket of more than BUCKET different texts is dealt over several
-tasks, and the first members that these find are then compared with each other.
+occur. DartMinHash signatures are cut into bands, and documents that agree in a
+whole band meet in a bucket. There their signatures settle all pairs that are
+clearly alike or clearly not. The other pairs are compared by their shingles, unless
+other links connect them already. Connected documents form a class.
+
+Equal texts are one node from the start, and texts that meet in several buckets with
+the same others are compared in one. A bucket yields at most one link for each
+member. A bucket of more than BUCKET different texts is dealt over several tasks:
+first each part alone, then, block by block, all pairs that are not yet connected.
+So only members outside a bucket's largest class are sent to more than a few tasks.
 """
 
 from __future__ import annotations
@@ -27,9 +29,13 @@ from pedalflow.llm.tables import written
 from pedalflow.llm.word_hashes import hash_shingles, hash_words, mix, text_bytes
 
 SHINGLE, BANDS, ROWS = 5, 32, 8
-#: Share of equal coordinates from which two texts count as alike. It lies 1.6 standard errors under 0.8, so that few true pairs are missed.
-ALIKE = 0.76
+#: Weighted similarity from which two texts are near copies.
+ALIKE = 0.8
+#: Shares of equal coordinates that settle a pair, five standard errors from ALIKE: below the first it is not alike, from the second on it is.
+UNLIKE, SURE = 0.675, 0.925
 BUCKET = 2048
+#: Cells of the tables in which shared shingles are counted.
+CELLS = 1 << 22
 
 
 def _content_hashes(words: np.ndarray, offsets: np.ndarray, texts: pa.Array) -> np.ndarray:
@@ -62,78 +68,168 @@ def sign(texts: pa.Array) -> list[pa.Array]:
     ]
 
 
+def unit_shingles(texts: pa.Array) -> list[pa.Array]:
+    """The shingles of each text as a plain set: one that occurs n times gives n different units."""
+    hashes, offsets = hash_shingles(*hash_words(texts), SHINGLE)
+    text = np.repeat(np.arange(len(texts)), np.diff(offsets))
+    hashes = hashes[np.lexsort((hashes, text))]
+    new = np.ones(len(hashes), bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])
+    at = np.flatnonzero(new)
+    turn = np.arange(len(hashes)) - np.repeat(at, np.diff(np.append(at, len(hashes))))
+    units = mix(hashes + turn.astype(np.uint64) * np.uint64(0xD1342543DE82EF95))
+    return [pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(units.view(np.int64)))]
+
+
 def connected(sketches: np.ndarray) -> np.ndarray:
-    """For each row the first row that it is connected to through rows that are alike."""
+    """For each row the first row that it is connected to through rows that are surely alike."""
     leader = np.arange(len(sketches))
     left = np.arange(len(sketches))
     while len(left):
         first, left = left[0], left[1:]
         going = [first]
         while going and len(left):
-            like = (sketches[left] == sketches[going.pop()]).mean(1) >= ALIKE
+            like = (sketches[left] == sketches[going.pop()]).mean(1) >= SURE
             leader[left[like]] = first
             going.extend(left[like])
             left = left[~like]
     return leader
 
 
-def _link_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(node, first, bucket, many) for every row of buckets that arrive whole and in order."""
+def in_doubt(sketches: np.ndarray, roots: np.ndarray) -> np.ndarray:
+    """Whether each row may be alike to one of another root."""
+    out = np.zeros(len(roots), bool)
+    for i in range(len(roots) - 1):
+        others = i + 1 + np.flatnonzero(roots[i + 1 :] != roots[i])
+        like = others[np.count_nonzero(sketches[others] == sketches[i], axis=1) >= UNLIKE * sketches.shape[1]]
+        out[like] = True
+        out[i] |= len(like) > 0
+    return out
+
+
+def joined_by_shingles(units: np.ndarray, offsets: np.ndarray, roots: np.ndarray) -> np.ndarray:
+    """For each row a row of another root that is alike and connects it to those before, or itself."""
+    n, size = len(roots), np.diff(offsets)
+    _, column, times = np.unique(units, return_inverse=True, return_counts=True)
+    held = times[column] > 1
+    column, row = (np.cumsum(times > 1) - 1)[column[held]], np.repeat(np.arange(n), size)[held]
+    order = np.argsort(column, kind="stable")
+    column, row = column[order], row[order]
+    both, wide = np.zeros((n, n), np.float32), max(1, CELLS // n)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, wide):
+        own = slice(*np.searchsorted(column, [start, start + wide]))
+        cells = np.zeros((n, min(wide, int(column[-1]) + 1 - start)), np.float32)
+        cells[row[own], column[own] - start] = 1
+        both += cells @ cells.T
+    link, left = np.arange(n), np.ones(n, bool)
+    for first in range(n):
+        going = [first] if left[first] else []
+        left[first] = False
+        while going:
+            i = going.pop()
+            shared = both[i].astype(float)
+            new = np.flatnonzero(left & (roots != roots[i]) & (shared / (size + size[i] - shared) >= ALIKE))
+            link[new], left[new] = i, False
+            going.extend(new)
+    return link
+
+
+KEY = ["bucket", "part", "other"]
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Rows in the order of KEY as tables of whole groups, each with the places where its groups begin and its end."""
     held = None
     for batch in batches:
         table = pa.Table.from_batches([batch])
         held = table if held is None else pa.concat_tables([held, table])
-        group = np.column_stack([held[c].to_numpy() for c in ("bucket", "part", "other")])
-        starts = np.flatnonzero(np.concatenate([[True], (group[1:] != group[:-1]).any(1)]))
+        group = np.column_stack([held[c].to_numpy() for c in KEY])
+        starts = np.flatnonzero(np.concatenate([[True], (group[1:] != group[:-1]).any(1)])) if len(held) else []
         if len(starts) > 1:
-            yield from _link_rows(held.slice(0, starts[-1]), starts[:-1])
+            yield held.slice(0, starts[-1]).combine_chunks(), starts
             held = held.slice(starts[-1]).combine_chunks()
     if held is not None and len(held):
-        yield from _link_rows(held, np.zeros(1, np.int64))
-
-
-def _link_rows(rows: pa.Table, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(len(rows), -1)
-    size = np.diff(np.append(starts, len(rows)))
-    leader = np.repeat(starts, size)
-    unlike = (sketches == sketches[leader]).mean(1) < ALIKE
-    for i in np.unique(np.searchsorted(starts, np.flatnonzero(unlike), "right") - 1):  # not all are like the first
-        own = slice(starts[i], starts[i] + size[i])
-        leader[own] = starts[i] + connected(sketches[own])
-    node = rows["node"].to_numpy()
-    columns = [pa.array(node), pa.array(node[leader]), rows["bucket"].combine_chunks(), rows["many"].combine_chunks()]
-    yield pa.RecordBatch.from_arrays([c.chunk(0) if isinstance(c, pa.ChunkedArray) else c for c in columns], names=["node", "first", "bucket", "many"])
-
-
-def _links(members: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Links within each (bucket, part, other) of ``members``."""
-    rows = members.join(sketches, "node")
-    key = ["bucket", "part", "other"]
-    ordered = rows.repartition(*key).sortWithinPartitions(*key, "node").select("node", "sketch", *key, "many")
-    return ordered.mapInArrow(_link_buckets, "node long, first long, bucket long, many boolean")
-
-
-def _parts(sized: DataFrame) -> DataFrame:
-    """``part``: which of the tasks of its bucket a member goes to."""
-    parts = F.ceil(F.col("n") / BUCKET)
-    return sized.withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("node", "bucket"), parts))
-
-
-def link_texts(signed: DataFrame) -> DataFrame:
-    """Distinct links (a, b), a > b, between the nodes of ``signed`` (node, sketch, bands) that are alike."""
-    texts = written(signed.where(F.size("bands") > 0).dropDuplicates(["node"]), "signatures")
-    members = texts.select("node", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    sized = _parts(members.join(shared, "bucket")).select("node", "bucket", "part", F.lit(0).cast("long").alias("other"), (F.col("parts") > 1).alias("many"))
-    sketches = texts.select("node", "sketch")
-    links = written(_links(sized, sketches), "links")
-    # Large buckets: compare the first members of all parts, block by block.
-    firsts = links.where("many").select("bucket", F.col("first").alias("node")).distinct()
-    blocks = _parts(firsts.join(firsts.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")), "bucket"))
-    pairs = blocks.select("node", "bucket", "part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other"))
-    pairs = pairs.select("node", "bucket", F.least("part", "other").alias("part"), F.greatest("part", "other").alias("other"), F.lit(False).alias("many"))
-    both = links.unionByName(_links(pairs, sketches)).where("node != first")
-    return both.select(F.greatest("node", "first").alias("a"), F.least("node", "first").alias("b")).distinct()
+        yield held.combine_chunks(), np.array([0, len(held)])
+
+
+def _sketches(rows: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(len(rows), -1)
+
+
+def _sure_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, edges in _whole_groups(batches):
+        sketches, node = _sketches(rows), rows["node"].to_numpy()
+        leader = np.repeat(edges[:-1], np.diff(edges))
+        unlike = (sketches == sketches[leader]).mean(1) < SURE
+        for i in np.unique(np.searchsorted(edges, np.flatnonzero(unlike), "right") - 1):  # not all are like the first
+            leader[edges[i] : edges[i + 1]] = edges[i] + connected(sketches[edges[i] : edges[i + 1]])
+        yield _pairs(node, leader)
+
+
+def _doubtful(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, edges in _whole_groups(batches):
+        sketches, roots = _sketches(rows), rows["root"].to_numpy()
+        kept = np.concatenate([in_doubt(sketches[a:b], roots[a:b]) for a, b in zip(edges[:-1], edges[1:], strict=True)])
+        yield from rows.select(["node", "root", *KEY]).filter(pa.array(kept)).to_batches()
+
+
+def _shingle_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, edges in _whole_groups(batches):
+        units, node, roots = rows["units"].combine_chunks(), rows["node"].to_numpy(), rows["root"].to_numpy()
+        units = units.chunk(0) if isinstance(units, pa.ChunkedArray) else units
+        at, values = units.offsets.to_numpy(), units.values.to_numpy()
+        link = [a + joined_by_shingles(values[at[a] : at[b]], at[a : b + 1] - at[a], roots[a:b]) for a, b in zip(edges[:-1], edges[1:], strict=True)]
+        yield _pairs(node, np.concatenate(link))
+
+
+def _pairs(node: np.ndarray, link: np.ndarray) -> pa.RecordBatch:
+    """(a, b), a > b, for each row that is linked to another one."""
+    own, other = node[link != np.arange(len(node))], node[link[link != np.arange(len(node))]]
+    return pa.RecordBatch.from_arrays([pa.array(np.maximum(own, other)), pa.array(np.minimum(own, other))], names=["a", "b"])
+
+
+def _in_groups(members: DataFrame, about: DataFrame, run, schema: str) -> DataFrame:
+    """``run`` over whole groups of ``members`` (node and KEY), with what ``about`` has on each node."""
+    return members.join(about, "node").repartition(*KEY).sortWithinPartitions(*KEY, "node").mapInArrow(run, schema)
+
+
+def _open_blocks(buckets: DataFrame, roots: DataFrame) -> DataFrame:
+    """(node, root, KEY): blocks in which all members of a bucket meet that have different roots.
+
+    A large bucket's largest class is dealt over parts of its own, which meet the
+    parts of all other members, but not each other.
+    """
+    rooted = buckets.join(roots, "node", "left").select("node", "bucket", F.coalesce("root", "node").alias("root"))
+    classes = rooted.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n"))
+    top = classes.groupBy("bucket").agg(F.sum("n").alias("n"), F.max(F.struct("n", "root")).alias("top")).where("top.n < n")
+    large = F.col("n") > BUCKET
+    outer = F.when(large, F.ceil((F.col("n") - F.col("top.n")) / BUCKET)).otherwise(1)
+    inner = F.when(large, F.ceil(F.col("top.n") / BUCKET)).otherwise(0)
+    top = top.select("bucket", outer.alias("outer"), inner.alias("inner"), F.when(large, F.col("top.root")).alias("top"))
+    inside, spread = F.coalesce(F.col("root") == F.col("top"), F.lit(False)), F.xxhash64("node", "bucket")
+    part = F.when(inside, F.col("outer") + F.pmod(spread, F.greatest("inner", F.lit(1)))).otherwise(F.pmod(spread, F.col("outer")))
+    met = F.when(inside, F.col("outer")).otherwise(F.col("outer") + F.col("inner"))
+    dealt = rooted.join(top, "bucket").select("node", "root", "bucket", part.alias("p"), F.explode(F.sequence(F.lit(0).cast("long"), met - 1)).alias("o"))
+    return dealt.select("node", "root", "bucket", F.least("p", "o").alias("part"), F.greatest("p", "o").alias("other"))
+
+
+def link_texts(signed: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b), a > b, that connect all nodes of ``signed`` (node, sketch, bands) that are alike. ``texts`` has their (text)."""
+    signed = written(signed.where(F.size("bands") > 0).dropDuplicates(["node"]), "signatures")
+    members, sketches = signed.select("node", F.explode("bands").alias("bucket")), signed.select("node", "sketch")
+    sets = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node")).alias("members")).where("n > 1")
+    buckets = written(members.join(sets.groupBy("members", "n").agg(F.min("bucket").alias("bucket")), "bucket").select("node", "bucket", "n"), "buckets")
+    part = F.pmod(F.xxhash64("node", "bucket"), F.ceil(F.col("n") / BUCKET))
+    alone = buckets.select("node", "bucket", part.alias("part"), F.lit(0).cast("long").alias("other"))
+    sure = written(_in_groups(alone, sketches, _sure_links, "a long, b long").distinct(), "sure-links")
+    schema = "node long, root long, bucket long, part long, other long"
+    doubtful = written(_in_groups(_open_blocks(buckets, components(sure)), sketches, _doubtful, schema), "doubtful")
+    needed = written(doubtful.select("node").distinct(), "doubtful-texts")
+    needed = F.broadcast(needed) if needed.count() <= 1_000_000 else needed
+    own = append_columns(texts, "text", [T.StructField("node", T.LongType())], lambda: lambda t: [pa.array(_content_hashes(*hash_words(t), t).view(np.int64))])
+    own = own.join(needed, "node", "left_semi").dropDuplicates(["node"])
+    shingles = append_columns(own, "text", [T.StructField("units", T.ArrayType(T.LongType()))], lambda: unit_shingles, ["node"])
+    return sure.unionByName(_in_groups(doubtful, shingles, _shingle_links, "a long, b long")).distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -167,7 +263,8 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     fields = [T.StructField("_node", T.LongType()), T.StructField("_sketch", T.BinaryType()), T.StructField("_bands", T.ArrayType(T.LongType()))]
     signed = append_columns(docs, text_col, fields, lambda: sign, list(dict.fromkeys([*keep, id_col])))
     signed = written(signed.withColumn("_row", F.monotonically_increasing_id()), "signed-documents")
-    roots = components(link_texts(signed.select(*[F.col(f"_{c}").alias(c) for c in ("node", "sketch", "bands")])))
+    links = link_texts(signed.select(*[F.col(f"_{c}").alias(c) for c in ("node", "sketch", "bands")]), docs.select(F.col(f"`{text_col}`").alias("text")))
+    roots = components(links)
     rows = signed.select("_row", F.col(f"`{id_col}`").alias("_id"), F.col("_node").alias("node")).join(roots, "node", "left")
     rows = rows.select("_row", "_id", F.coalesce("root", "node").alias("root"))
     firsts = rows.groupBy("root").agg(F.min(F.struct("_id", "_row")).alias("_first"))

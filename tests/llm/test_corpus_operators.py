@@ -164,6 +164,19 @@ def test_near_copies_share_a_class(spark, odd, empty, monkeypatch):
     assert near_copies.group_near_copies(empty).count() == 0
 
 
+def crowd(n, own, shared=400):
+    """``n`` invented texts with one passage in common and ``own`` words each; every two are equally alike."""
+    passage = " ".join(made_up(shared, 40))
+    return [f"{passage} only{i} {' '.join(made_up(own - 1, 1000 + i))}" for i in range(n)]
+
+
+def test_texts_that_share_a_passage_do_not_chain(spark):
+    """396 of 496 shingles in common are 0.798, just too few; 396 of 494 are enough."""
+    for own, classes in ((50, 150), (49, 1)):
+        docs = spark.createDataFrame(list(enumerate(crowd(150, own))), "doc_id long, text string")
+        assert near_copies.group_near_copies(docs).select("copy_class").distinct().count() == classes
+
+
 def test_components_of_a_long_path(spark):
     path = spark.createDataFrame([(i + 1, i) for i in range(40)] + [(101, 100)], "a long, b long")
     assert {r.node: r.root for r in near_copies.components(path).collect()} == {**{i: 0 for i in range(1, 41)}, 101: 100}
