@@ -63,26 +63,45 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 0.0
     return now.drop("_off")
 
 
+def full_weight(raked: DataFrame, most_missing: float) -> float:
+    """The weight from which a cell is taken whole: the cells above it hold at most ``most_missing`` of the mix.
+
+    Weights within a sixteenth of a power of 2 stay together.
+    """
+    level = F.floor(F.log2("weight") * 16)
+    cells = raked.where("tokens > 0 and weight > 0").groupBy(level.alias("level"))
+    levels = sorted(cells.agg(F.max("weight").alias("weight"), F.sum(F.col("tokens") * F.col("weight")).alias("mass")).collect(), reverse=True)
+    left = most_missing * sum(r.mass for r in levels)
+    for r in levels:
+        left -= r.mass
+        if left < 0:
+            return r.weight
+    return 1.0
+
+
 def mix_sources(
     docs: DataFrame,
     powers: dict[str, float] | None = None,
     targets: dict[str, dict[str, float]] | None = None,
     seed: str = "mix",
     keep: list[str] | None = None,
+    most_missing: float = 0.01,
 ) -> DataFrame:
-    """``docs`` (doc_id, text, source, lang) with topic, tokens, mix_weight, mix_probability and mix_chosen.
+    """``docs`` (doc_id, text, source, lang) with topic, tokens, mix_weight, mix_probability, mix_missing and mix_chosen.
 
     ``targets`` gives the target shares of a dimension by value. Without them a
     dimension's shares are its present ones raised to ``powers`` (0.7 by default)
     and scaled, which lifts small values. The probability is the cell's weight over
-    the largest weight, so that no cell is needed more than once. The choice
+    one that few cells exceed. Those are taken whole, so that a few rare documents do
+    not shrink the sample; mix_missing is the share of its target that such a cell
+    lacks. In all, less than ``most_missing`` of the mix is missing. The choice
     depends on the document's id and text alone and survives a rerun. Null
     sources and languages are values of their own. Tokens are runs between white
     space; a document without any never matters to a share and is chosen like its
     cell.
     """
     keep = list(docs.columns if keep is None else keep)
-    new = ("topic", "tokens", "mix_weight", "mix_probability", "mix_chosen")
+    new = ("topic", "tokens", "mix_weight", "mix_probability", "mix_missing", "mix_chosen")
     kept = [F.col(f"`{c}`") for c in keep if c not in new]
     dimensions = ["source", "lang", "topic"]
     text = F.coalesce("text", F.lit(""))
@@ -99,9 +118,9 @@ def mix_sources(
         else:
             wanted[f"_{d}"] = tempered_targets(cells, f"_{d}", (powers or {}).get(d, 0.7))
     raked = rake(cells, wanted)
-    top = raked.where("tokens > 0").agg(F.max("weight")).first()[0] or 1.0
-    chance = F.least(F.lit(1.0), F.col("weight") / F.lit(top))
-    chances = raked.select(*names, F.col("weight").alias("mix_weight"), chance.alias("mix_probability"))
+    needed = F.col("weight") / F.lit(full_weight(raked, most_missing))
+    missing = F.when(needed > 1, 1 - 1 / needed).otherwise(0.0)
+    chances = raked.select(*names, F.col("weight").alias("mix_weight"), F.least(F.lit(1.0), needed).alias("mix_probability"), missing.alias("mix_missing"))
     out = marked.join(chances, names, "left")
     chosen = F.col("_draw") < F.col("mix_probability")
-    return out.select(*kept, F.col("_topic").alias("topic"), F.col("_size").alias("tokens"), "mix_weight", "mix_probability", chosen.alias("mix_chosen"))
+    return out.select(*kept, F.col("_topic").alias("topic"), F.col("_size").alias("tokens"), "mix_weight", "mix_probability", "mix_missing", chosen.alias("mix_chosen"))

@@ -199,6 +199,17 @@ def test_mix_reaches_its_targets(spark, odd, empty):
     assert mixing.mix_sources(empty).count() == 0
 
 
+def test_one_stray_document_does_not_shrink_the_mix(spark):
+    rows = [(i, "w " * 500, "en", f"s{i % 3 % 2}") for i in range(600)]
+    schema = "doc_id long, text string, lang string, source string"
+    drawn = []
+    for more in ([], [(600, "w " * 20, "en", "stray")]):
+        mixed = mixing.mix_sources(spark.createDataFrame(rows + more, schema)).collect()
+        drawn.append(sum(r.tokens * r.mix_probability for r in mixed))
+        assert {r.source for r in mixed if r.mix_missing > 0} == {r[3] for r in more}
+    assert abs(drawn[1] / drawn[0] - 1) < 0.02
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark, odd, empty):
     letters = {"aa": "bcdfg", "bb": "lmnprst", "cc": "жшщцчк"}
     text = lambda lang, seed: re.sub(r"\d", "", " ".join(made_up(30, seed, letters[lang])))
