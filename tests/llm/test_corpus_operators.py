@@ -177,6 +177,21 @@ def test_texts_that_share_a_passage_do_not_chain(spark):
         assert near_copies.group_near_copies(docs).select("copy_class").distinct().count() == classes
 
 
+def test_near_copies_in_a_divided_bucket_are_all_compared(spark, monkeypatch):
+    """In each class two texts are alike, and each has near copies that are not like the other's."""
+    sign = near_copies.sign
+    monkeypatch.setattr(near_copies, "sign", lambda texts: [*sign(texts)[:2], pa.array([[7]] * len(texts), pa.list_(pa.int64()))])
+    monkeypatch.setattr(near_copies, "BUCKET", 5)
+    texts = []
+    for g in range(4):
+        base = made_up(500, 50 + g)
+        for start in (base, base[:455] + made_up(45, 90 + g)):
+            edits = [random.Random(k).sample(range(0, 450, 9), 6) for k in range(len(texts) + 1, len(texts) + 13)]
+            texts += [" ".join(start), *[" ".join(f"new{i}x{k}" if i in own else w for i, w in enumerate(start)) for k, own in enumerate(edits, len(texts))]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert all(r.copy_class == r.doc_id // 26 * 26 for r in near_copies.group_near_copies(docs).collect())
+
+
 def test_components_of_a_long_path(spark):
     path = spark.createDataFrame([(i + 1, i) for i in range(40)] + [(101, 100)], "a long, b long")
     assert {r.node: r.root for r in near_copies.components(path).collect()} == {**{i: 0 for i in range(1, 41)}, 101: 100}
