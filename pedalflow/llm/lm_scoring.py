@@ -3,16 +3,15 @@
 Tokens are runs of characters between ASCII white space, with A-Z in lower case,
 and one end token closes every text. Counts cover every training text.
 
-Each frequent token is a state, and all rarer ones share one more. A pair of
-states seen at least ``least`` times is an arc. Where a state has no arc for the
-next token, its failure arc leads to the root, which scores the token by its own
-count. Probabilities sum to 1 over the known tokens and one event for all unknown
-ones.
-
-The states and the most frequent arcs have a bounded size, so they are broadcast,
-and a text is traversed where it lies. All other arcs and the counts of rarer
-tokens grow with the corpus. They stay in tables: the traversal notes where it
-needs them, and one join adds what they change.
+Each token is a state. A pair of tokens seen at least ``least`` times is an arc.
+Where a state has no arc for the next token, its failure arc leads to the root,
+which scores the token by its own count. Probabilities sum to 1 over the known
+tokens and one event for all unknown ones.
+
+Counts of tokens and arcs grow with the corpus and stay in tables. The most frequent
+ones are broadcast as well, and a text is traversed where it lies: the traversal notes
+what it does not find there, and one join adds it. How many are broadcast changes no
+result.
 """
 
 from __future__ import annotations
@@ -31,10 +30,10 @@ from pyspark.sql import types as T
 from pedalflow.llm.batches import slices
 from pedalflow.llm.kneser_ney import SortedHashes
 from pedalflow.llm.tables import written
-from pedalflow.llm.word_hashes import TOKENS, hash_words
+from pedalflow.llm.word_hashes import TOKENS, hash_words, mix
 
 END = np.uint64(0x5EED0FE4DC0FFEE1)
-#: Most states and most arcs that are broadcast.
+#: Most tokens and most arcs that are broadcast.
 STATES, ARCS = 1 << 19, 1 << 21
 #: Pairs seen less often are left to the failure arc: they would mostly help texts to recall themselves.
 LEAST = 2
@@ -42,7 +41,7 @@ LEAST = 2
 STRENGTH = 1000.0
 #: Tokens gathered in a task before their counts are handed on.
 HELD = 1 << 22
-#: Set in the keys of tokens, never in those of pairs.
+#: Set in the keys of tokens, never in those of pairs. These leave the next bit free too.
 TOKEN_KEY = np.uint64(1 << 63)
 
 
@@ -52,46 +51,37 @@ def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(hashes, offsets[1:], END) | TOKEN_KEY, offsets + np.arange(len(offsets))
 
 
+def tokens_before(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The token before each one. A text starts behind an end token."""
+    before = np.empty_like(hashes)
+    before[1:] = hashes[:-1]
+    before[offsets[:-1]] = END | TOKEN_KEY
+    return before
+
+
+def pair_keys(before: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    return mix(mix(before) + hashes) >> np.uint64(2)
+
+
+class Held:
+    """Counts and gains of the most frequent keys; place -1 finds zeros, or ``missing`` as the gain."""
+
+    def __init__(self, rows: pa.Table, missing: float = 0.0):
+        self.index = SortedHashes(rows["key"].to_numpy().view(np.uint64))
+        self.counts = np.append(rows["n"].to_numpy()[self.index.order], 0)
+        self.gains = np.append(rows["gain"].to_numpy()[self.index.order], missing)
+
+
+@dataclass
 class Automaton:
-    """States with their counts; arcs are added once the pairs of states are counted."""
-
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, total: int, kinds: int, discount: float):
-        self.index, self.total, self.kinds, self.discount = SortedHashes(keys), total, kinds, discount
-        self.rare = len(keys)  # the state of all other tokens
-        self.counts = np.append(counts[self.index.order], 0)
-        share = (self.counts[:-1] - discount) / max(1, total)
-        self.root = np.log10(np.append(share, max(1 - share.sum(), 1e-12)))
-        self.set_arcs(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(self.rare + 1))
-
-    def set_arcs(self, pairs: np.ndarray, counts: np.ndarray, leaving: np.ndarray) -> None:
-        """``leaving``: for each state the counts of all its arcs, also of those that are not held here."""
-        self.failure = np.log10(STRENGTH / (leaving + STRENGTH))
-        self.arcs = SortedHashes(pairs.view(np.uint64))
-        self.gains = np.append(self.gain(pairs, counts)[self.arcs.order], 0)
-
-    def gain(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """What an arc adds to the log10-probability of the way over the root."""
-        return np.log10(1 + counts / (STRENGTH * 10 ** self.root[pairs % (self.rare + 1)]))
-
-    def states(self, hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(state, pair) of each token; a text starts in the state behind an end token."""
-        state = self.index.find(np.append(hashes, END | TOKEN_KEY))
-        state = np.where(state < 0, self.rare, state)
-        before = np.empty(len(hashes), np.int64)
-        before[1:] = state[:-2]
-        before[offsets[:-1]] = state[-1]
-        return state[:-1], before * (self.rare + 1) + state[:-1]
-
-    def traverse(self, hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """(state, pair, log10-probability, whether an arc was held) of each token. The shared state counts as one token."""
-        state, pair = self.states(hashes, offsets)
-        arc = self.arcs.find(pair.view(np.uint64))
-        return state, pair, self.failure[pair // (self.rare + 1)] + self.root[state] + self.gains[arc], arc >= 0
-
-    @property
-    def unknown(self) -> float:
-        """Log10-probability of an unknown token among those of the shared state."""
-        return float(np.log10(self.discount * self.kinds / self.total) - self.root[-1]) if self.total else 0.0
+    """``unknown`` is the log10-probability of all unknown tokens together."""
+
+    tokens: Held
+    arcs: Held
+    total: int
+    kinds: int
+    discount: float
+    unknown: float
 
 
 @dataclass
@@ -102,28 +92,36 @@ class CorpusModel:
     rest: DataFrame
 
 
-def _counted(docs: DataFrame, text_col: str, make_keys) -> DataFrame:
-    """Count the keys of all texts: in each task first, then over tasks."""
+def _counted(docs: DataFrame, text_col: str, pairs: bool) -> DataFrame:
+    """Count the tokens (key) or pairs (before, key) of all texts: in each task first, then over tasks."""
+    names = ["before", "key"] if pairs else ["key"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find, held, size = make_keys(), [], 0
+        held, size = [], 0
 
         def flush() -> pa.RecordBatch:
-            found, n = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["key", "n"])
+            columns = [np.concatenate(c) for c in zip(*held, strict=True)]
+            if pairs:
+                _, at, n = np.unique(pair_keys(*columns), return_index=True, return_counts=True)
+                columns = [c[at] for c in columns]
+            else:
+                columns[0], n = np.unique(columns[0], return_counts=True)
+            return pa.RecordBatch.from_arrays([*[pa.array(c.view(np.int64)) for c in columns], pa.array(n)], names=[*names, "n"])
 
         for batch in batches:
             texts = pa.compute.fill_null(batch.column(0), "")
             for at, n in slices(texts):
-                held.append(find(*token_hashes(texts.slice(at, n))))
-                size += len(held[-1])
+                hashes, offsets = token_hashes(texts.slice(at, n))
+                held.append([tokens_before(hashes, offsets), hashes] if pairs else [hashes])
+                size += len(hashes)
                 if size > HELD:
                     yield flush()
                     held, size = [], 0
         if size:
             yield flush()
 
-    return docs.select(F.col(f"`{text_col}`")).mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    schema = ", ".join(f"{c} long" for c in [*names, "n"])
+    return docs.select(F.col(f"`{text_col}`")).mapInArrow(run, schema).groupBy(*names).agg(F.sum("n").alias("n"))
 
 
 def _split(counts: DataFrame, most: int) -> tuple[pa.Table, DataFrame]:
@@ -142,45 +140,42 @@ def _split(counts: DataFrame, most: int) -> tuple[pa.Table, DataFrame]:
 
 def fit_automaton(docs: DataFrame, text_col: str = "text", states: int = STATES, arcs: int = ARCS, least: int = LEAST) -> CorpusModel:
     """Count all tokens and pairs of ``docs`` and build the automaton. A null text counts as empty: it has the end token alone."""
-    tokens = written(_counted(docs, text_col, lambda: lambda hashes, offsets: hashes), "token-counts")
+    tokens = written(_counted(docs, text_col, False), "token-counts")
     once = lambda k: F.count_if(F.col("n") == k)
     total, kinds, singles, doubles = tokens.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n"), once(1), once(2)).first()
     discount = min(0.9, max(0.1, singles / max(1, singles + 2 * doubles)))
-    top, rare = _split(tokens, states)
-    model = Automaton(top["key"].to_numpy().view(np.uint64), top["n"].to_numpy(), total, kinds, discount)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def pair_keys():
-        known = shared.value
-        return lambda hashes, offsets: known.states(hashes, offsets)[1]
+    unknown = float(np.log10(discount * kinds / total)) if total else 0.0
+    pairs = written(_counted(docs, text_col, True).where(F.col("n") >= least), "pair-counts")
+    alone = (F.col("n") - discount) / max(1, total)
 
-    pairs = written(_counted(docs, text_col, pair_keys).where(F.col("n") >= least), "pair-counts")
-    leaving = pairs.groupBy(F.floor(F.col("key") / (model.rare + 1)).alias("state")).agg(F.sum("n").alias("n")).toArrow()
-    by_state = np.zeros(model.rare + 1)
-    by_state[leaving["state"].to_numpy()] = leaving["n"].to_numpy()
-    held, others = _split(pairs, arcs)
+    # Every token is also the one before another, as an end token stands before each text: its failure arc counts with it.
+    leaving = pairs.groupBy(F.col("before").alias("key")).agg(F.sum("n").alias("leaving"))
+    failure = F.log10(F.lit(STRENGTH) / (F.coalesce("leaving", F.lit(0)) + STRENGTH))
+    scored = written(tokens.join(leaving, "key", "left").select("key", "n", (F.log10(alone) + failure).alias("gain")), "tokens")
 
-    def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            key, n = batch.column(0), batch.column(1).to_numpy()
-            yield pa.RecordBatch.from_arrays([key, pa.array(np.zeros(len(n), np.int64)), pa.array(shared.value.gain(key.to_numpy(), n))], names=["key", "count", "gain"])
+            before, key = (batch.column(c).to_numpy().view(np.uint64) for c in (0, 1))
+            yield pa.RecordBatch.from_arrays([pa.array(pair_keys(before, key).view(np.int64)), *batch.columns[2:]], names=["key", "n", "gain"])
 
-    own = F.log10((F.col("n") - discount) / max(1, total)) - F.lit(float(model.root[-1] + model.unknown))
-    rest = rare.select("key", F.col("n").alias("count"), own.alias("gain")).unionByName(others.mapInArrow(gains, "key long, count long, gain double"))
-    model.set_arcs(held["key"].to_numpy(), held["n"].to_numpy(), by_state)
-    return CorpusModel(model, rest)
+    gains = pairs.join(tokens.select("key", alone.alias("alone")), "key").select("before", "key", "n", F.log10(1 + F.col("n") / (STRENGTH * F.col("alone"))).alias("gain"))
+    linked = written(gains.mapInArrow(keyed, "key long, n long, gain double"), "arcs")
+    (top, rare), (held, others) = _split(scored, states), _split(linked, arcs)
+    rest = rare.select("key", F.col("n").alias("count"), (F.col("gain") - unknown).alias("gain"))
+    rest = rest.unionByName(others.select("key", F.lit(0).cast("long").alias("count"), "gain"))
+    return CorpusModel(Automaton(Held(top, unknown), Held(held), total, kinds, discount, unknown), rest)
 
 
 def _needed(known: Automaton, texts: pa.Array) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """Sums by text (tokens, known tokens, base score, score), and (text, key, n) of what the automaton does not hold."""
     hashes, offsets = token_hashes(texts)
-    state, pair, weight, held = known.traverse(hashes, offsets)
+    pairs = pair_keys(tokens_before(hashes, offsets), hashes)
+    token, arc = known.tokens.index.find(hashes), known.arcs.index.find(pairs)
     text = np.repeat(np.arange(len(texts)), np.diff(offsets))
-    rare = state == known.rare
-    base = np.log10((known.counts[state] + 0.1) / (known.total + 0.1 * (known.kinds + 1)))
-    sums = [np.bincount(text, v, len(texts)) for v in (~rare, base, weight + rare * known.unknown)]
-    owner = np.concatenate([text[rare], text[~held]])
-    keys = np.concatenate([hashes[rare].view(np.int64), pair[~held]])
+    base = np.log10((known.tokens.counts[token] + 0.1) / (known.total + 0.1 * (known.kinds + 1)))
+    sums = [np.bincount(text, v, len(texts)) for v in (token >= 0, base, known.tokens.gains[token] + known.arcs.gains[arc])]
+    owner = np.concatenate([text[token < 0], text[arc < 0]])
+    keys = np.concatenate([hashes[token < 0], pairs[arc < 0]]).view(np.int64)
     order = np.lexsort((keys, owner))
     owner, keys = owner[order], keys[order]
     new = np.ones(len(keys), bool)

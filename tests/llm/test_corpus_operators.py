@@ -282,23 +282,17 @@ def test_text_probabilities_match_brute_force_and_sum_to_one(spark, odd, empty,
     texts = [" ".join(pick.choice("abcdeF") * pick.choice([1, 1, 2]) for _ in range(30)) for _ in range(40)]
     docs = spark.createDataFrame(list(enumerate([*texts, None])), "doc_id long, text string")
     model = lm_scoring.fit_automaton(docs, **held)
-    automaton = model.automaton
     tokens = lambda t: [*(t or "").lower().split(), None]
     counts = Counter(w for t in [*texts, None] for w in tokens(t))
     total, kinds = sum(counts.values()), len(counts)
-    states = {w for w in counts if automaton.index.find(lm_scoring.token_hashes(pa.array([w or ""]))[0])[0] >= 0}
-    assert len(states) == automaton.rare <= held["states"]
-    state = lambda w: w if w in states else "rare"
-    pairs = Counter((state(a), state(b)) for t in [*texts, None] for a, b in zip([None, *tokens(t)], tokens(t)))
+    discount = model.automaton.discount
+    pairs = Counter((a, b) for t in [*texts, None] for a, b in zip([None, *tokens(t)], tokens(t)))
     pairs = {p: n for p, n in pairs.items() if n >= lm_scoring.LEAST}
-    alone = lambda w: (counts[w] - automaton.discount if w in counts else automaton.discount * kinds) / total
-    root = {w: alone(w) for w in states}
-    root["rare"] = 1 - sum(root.values())
+    alone = lambda w: (counts[w] - discount if w in counts else discount * kinds) / total
 
     def chance(before, w):
-        leaving = sum(n for (a, _), n in pairs.items() if a == state(before))
-        own = (pairs.get((state(before), state(w)), 0) + lm_scoring.STRENGTH * root[state(w)]) / (leaving + lm_scoring.STRENGTH)
-        return own if w in states else own * alone(w) / root["rare"]
+        leaving = sum(n for (a, _), n in pairs.items() if a == before)
+        return (pairs.get((before, w), 0) + lm_scoring.STRENGTH * alone(w)) / (leaving + lm_scoring.STRENGTH)
 
     for before in (None, "a", "ee", "unseen"):
         assert math.isclose(sum(chance(before, w) for w in [*counts, "unseen"]), 1, rel_tol=1e-9)
