@@ -9,6 +9,7 @@ every known language.
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -19,11 +20,11 @@ from pyspark.sql import types as T
 
 from pedalflow.llm.batches import append_columns
 from pedalflow.llm.kneser_ney import KneserNey, count_grams, sum_by_text
-from pedalflow.llm.sampling import sample_per_class
+from pedalflow.llm.sampling import MOST_CHARS, sample_per_class, shortest_texts
 
 ORDER = 4
-#: Texts whose letters are held at once while the models are fitted.
-TEXTS = 100
+#: Texts, and their characters, whose letters are held at once while the models are fitted. A longer text is held alone.
+TEXTS, CHARS = 100, 1 << 21
 UNKNOWN = "und"
 
 
@@ -54,16 +55,28 @@ def letter_grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return grams, offsets, letters
 
 
+def _runs(texts: list[str]) -> Iterator[list[str]]:
+    run, size = [], 0
+    for text in texts:
+        if run and (len(run) == TEXTS or size + len(text) > CHARS):
+            yield run
+            run, size = [], 0
+        run.append(text)
+        size += len(text)
+    if run:
+        yield run
+
+
 class LanguageModel:
     def __init__(self, texts: list[str], langs: list[str]):
         """Three quarters of the texts fit the models, the others the scale and the limit."""
         self.langs = sorted(set(langs))
         fit = [i % 4 != 3 for i in range(len(texts))] if len(texts) >= 8 * len(self.langs) else [True] * len(texts)
         chosen = [[t for t, own, f in zip(texts, langs, fit, strict=True) if f and own == lang] for lang in self.langs]
-        grams = [count_grams(letter_grams(own[i : i + TEXTS])[0] for i in range(0, len(own), TEXTS)) for own in chosen]
+        grams = [count_grams(letter_grams(run)[0] for run in _runs(own)) for own in chosen]
         self.model = KneserNey(grams, ORDER, 16, 1 << 16)
         held = [i for i, f in enumerate(fit) if not f] or range(len(texts))
-        parts = [self._entropy([texts[i] for i in held[at : at + TEXTS]]) for at in range(0, len(held), TEXTS)]
+        parts = [self._entropy(run) for run in _runs([texts[i] for i in held])]
         entropy, letters = np.concatenate([e for e, _ in parts]), np.concatenate([n for _, n in parts])
         some = letters > 0
         entropy, letters = entropy[some], letters[some]
@@ -97,13 +110,15 @@ def _softmax(entropy: np.ndarray, letters: np.ndarray, scale: float) -> np.ndarr
     return e / e.sum(1, keepdims=True)
 
 
-def fit_languages(docs: DataFrame, per_language: int = 1500, total: int = 12_000, most_chars: int = 50_000) -> LanguageModel | None:
+def fit_languages(docs: DataFrame, per_language: int = 1500, total: int = 12_000, most_chars: int = MOST_CHARS) -> LanguageModel | None:
     """Fit on about ``per_language`` documents (doc_id, text, lang) of each non-null language, ``total`` at most.
 
+    If they have more than ``most_chars`` together, the longest are left out, but each language keeps one.
     None without any text that has a language.
     """
-    usable = docs.where(F.char_length("text").between(1, most_chars))
-    rows = sample_per_class(usable.select("doc_id", "text", "lang"), "lang", "doc_id", per_language, total).collect()
+    usable = docs.where(F.col("text").rlike(r"[\p{L}\p{M}\x{10000}-\x{10FFFF}]"))
+    sample = sample_per_class(usable.select("doc_id", "text", "lang"), "lang", "doc_id", per_language, total)
+    rows = shortest_texts(sample, "lang", "doc_id", most_chars).collect()
     rows = sorted((r for r in rows if letter_grams([r.text])[2][0]), key=lambda r: (r.doc_id, r.text))
     return LanguageModel([r.text for r in rows], [r.lang for r in rows]) if rows else None
 

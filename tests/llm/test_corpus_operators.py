@@ -23,6 +23,7 @@ from pedalflow.llm import (
     mixing,
     near_copies,
     quality_lines,
+    sampling,
     token_counts,
     toxicity,
 )
@@ -241,6 +242,15 @@ def test_languages_are_told_apart_on_held_out_texts(spark, odd, empty):
     assert language_id.fit_languages(odd) is None
 
 
+def test_classes_with_only_long_texts_are_learned(spark):
+    rows = [(k, " ".join(made_up(20_000, k, letters)), lang, k % 2) for k, (lang, letters) in enumerate([("aa", "bcdfg"), ("bb", "lmnprst")] * 2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    assert language_id.fit_languages(docs).langs == ["aa", "bb"]
+    assert language_id.fit_languages(docs, most_chars=10).langs == ["aa", "bb"]
+    assert Counter(label for _, label in sampling.labelled_texts(docs, docs, "toxic", 10)[0]) == {0: 2, 1: 2}
+    assert Counter(label for _, label in sampling.labelled_texts(docs, docs, "toxic", 10, 10)[0]) == {0: 1, 1: 1}
+
+
 def test_toxicity_and_quality_on_held_out_texts(spark, odd, empty):
     def text(i):
         own = made_up(60, i)
