@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -57,3 +58,18 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
         held += size
     if len(texts) > start:
         yield start, len(texts) - start
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: Sequence[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Rows sorted by the integer columns ``key`` as tables of whole groups, each with the places where its groups begin and its end."""
+    held = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        held = table if held is None else pa.concat_tables([held, table])
+        group = np.column_stack([held[c].to_numpy() for c in key])
+        starts = np.flatnonzero(np.concatenate([[True], (group[1:] != group[:-1]).any(1)])) if len(held) else []
+        if len(starts) > 1:
+            yield held.slice(0, starts[-1]).combine_chunks(), starts
+            held = held.slice(starts[-1]).combine_chunks()
+    if held is not None and len(held):
+        yield held.combine_chunks(), np.array([0, len(held)])

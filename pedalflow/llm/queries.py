@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalflow.config import read_table
-from pedalflow.llm import decontamination, language_id, lm_scoring, mixing, near_copies, quality_lines, token_counts, toxicity
+from pedalflow.config import new_run_folder, read_table
+from pedalflow.llm import decontamination, language_id, lm_scoring, mixing, near_copies, quality_lines, token_counts, token_files, toxicity
 from pedalflow.llm.sampling import crc_remainder
 
 
@@ -79,3 +79,12 @@ def run_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its cell's weight and probability under tempered source, language and topic shares, and whether it is drawn."""
     return mixing.mix_sources(read_table(spark, tables_dir, "documents"), keep=["doc_id", "source", "lang"])
+
+
+def run_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, read back from packed files: where its token ids begin, how many they are, and their checksum."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        tokenizer = f.read()
+    path = new_run_folder(spark, "token-files")
+    token_files.write_token_files(read_table(spark, tables_dir, "documents"), path, lambda: token_files.WordEncoder(tokenizer).encode, end_id=2)
+    return token_files.read_token_files(spark, path)
