@@ -2,13 +2,14 @@
 
 Every language has a model of up to four letters, within words. A text goes to
 the language with the lowest cross-entropy per letter. A fitted scale turns the
-distances into a probability, and a fitted limit rejects texts that are unlike
-every known language.
+distances into a probability. Each language also has a limit, fitted on texts of its
+own that its model has not seen: a text beyond it is unlike every known language.
 """
 
 from __future__ import annotations
 
 import unicodedata
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -30,18 +31,28 @@ UNKNOWN = "und"
 
 @lru_cache(1)
 def _letters() -> np.ndarray:
-    """For each UTF-16 unit, whether it is part of a letter. Halves of a pair count as letters."""
-    return np.array([unicodedata.category(chr(u))[0] in "LM" or 0xD800 <= u < 0xE000 for u in range(1 << 16)])
+    """For each code point: 2 for a letter, 1 for a mark that may stand on one, else 0."""
+    return np.array([{"L": 2, "M": 1}.get(unicodedata.category(chr(u))[0], 0) for u in range(0x110000)], np.uint8)
+
+
+def _kinds(units: np.ndarray) -> np.ndarray:
+    """What :func:`_letters` says of each UTF-16 unit. The second half of a letter's pair counts as a mark."""
+    kinds = _letters()[units]
+    first = np.flatnonzero(units >> 10 == 0xD800 >> 10)
+    wide = _letters()[0x10000 + ((units[first].astype(np.int64) & 0x3FF) << 10) + (units[first + 1] & 0x3FF)]
+    kinds[first], kinds[first + 1] = wide, np.minimum(wide, 1)
+    return kinds
 
 
 def letter_grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(grams, offsets, letters): a packed gram for every letter and every end of a word, and how many letters each text has."""
-    units = [np.frombuffer((t.lower() + " ").encode("utf-16-le", "surrogatepass"), np.uint16) for t in texts]
+    """(grams, offsets, letters): a packed gram for every letter or mark and every end of a word, and how many letters each text has."""
+    units = [np.frombuffer((t.lower() + " ").encode("utf-16-le", "replace"), np.uint16) for t in texts]
     ends = np.cumsum([len(u) for u in units])
     symbols = np.concatenate(units) if units else np.zeros(0, np.uint16)
-    symbols = np.where(_letters()[symbols], symbols, 0).astype(np.uint64)
+    kinds = _kinds(symbols)
+    symbols = np.where(kinds > 0, symbols, 0).astype(np.uint64)
     kept = symbols != 0
-    counts = np.concatenate([[0], np.cumsum(kept)])
+    counts = np.concatenate([[0], np.cumsum(kinds == 2)])
     kept[1:] |= symbols[:-1] != 0  # one end behind each word
     offsets = np.concatenate([[0], np.concatenate([[0], np.cumsum(kept)])[ends]]) if units else np.zeros(1, np.int64)
     letters = np.diff(np.concatenate([[0], counts[ends]])) if units else np.zeros(0, np.int64)
@@ -69,24 +80,32 @@ def _runs(texts: list[str]) -> Iterator[list[str]]:
 
 class LanguageModel:
     def __init__(self, texts: list[str], langs: list[str]):
-        """Three quarters of the texts fit the models, the others the scale and the limit."""
+        """Three quarters of each language's texts fit its model, the others the scale and its limit."""
         self.langs = sorted(set(langs))
-        fit = [i % 4 != 3 for i in range(len(texts))] if len(texts) >= 8 * len(self.langs) else [True] * len(texts)
+        seen: Counter[str] = Counter()
+        fit = []
+        for lang in langs:
+            fit.append(seen[lang] % 4 != 3)
+            seen[lang] += 1
         chosen = [[t for t, own, f in zip(texts, langs, fit, strict=True) if f and own == lang] for lang in self.langs]
         grams = [count_grams(letter_grams(run)[0] for run in _runs(own)) for own in chosen]
         self.model = KneserNey(grams, ORDER, 16, 1 << 16)
         held = [i for i, f in enumerate(fit) if not f] or range(len(texts))
         parts = [self._entropy(run) for run in _runs([texts[i] for i in held])]
         entropy, letters = np.concatenate([e for e, _ in parts]), np.concatenate([n for _, n in parts])
-        some = letters > 0
-        entropy, letters = entropy[some], letters[some]
-        own = np.array([self.langs.index(langs[i]) for i in held])[some]
+        own = np.array([self.langs.index(langs[i]) for i in held])
         rows = np.arange(len(own))
         losses = {s: -np.log(_softmax(entropy, letters, s)[rows, own] + 1e-9).mean() for s in (0.5, 1, 2, 3, 5, 8)}
-        self.scale = min(losses, key=losses.get) if len(own) else 1.0
+        self.scale = min(losses, key=losses.get)
         best = entropy[rows, own]
-        self.mean = float(np.median(best)) if len(own) else 0.0
-        self.spread = float(1.5 * np.median(np.abs(best - self.mean) * np.sqrt(letters))) if len(own) else 1.0
+        self.mean, self.spread = np.full(len(self.langs), np.nan), np.full(len(self.langs), np.nan)
+        for c in np.unique(own):
+            self.mean[c] = np.median(best[own == c])
+            self.spread[c] = 1.5 * np.median(np.abs(best - self.mean[c])[own == c] * np.sqrt(letters[own == c]))
+        # A language of fewer than four texts has none to measure: it gets the widest limit of all.
+        self.mean = np.where(np.isnan(self.mean), np.nanmax(self.mean), self.mean)
+        self.spread = np.maximum(self.spread, np.nanmedian(self.spread))
+        self.spread = np.where(np.isnan(self.spread), np.nanmax(self.spread), self.spread)
 
     def _entropy(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         grams, offsets, letters = letter_grams(texts)
@@ -99,7 +118,7 @@ class LanguageModel:
         best = entropy.argmin(1)
         rows = np.arange(len(texts))
         score = np.where(letters > 0, _softmax(entropy, letters, self.scale)[rows, best], 0.0)
-        limit = self.mean + 1.0 + 6 * self.spread / np.sqrt(np.maximum(letters, 1))
+        limit = self.mean[best] + 1.0 + 6 * self.spread[best] / np.sqrt(np.maximum(letters, 1))
         names = [self.langs[b] if n else UNKNOWN for b, n in zip(best, letters, strict=True)]
         return names, score, (letters > 0) & (entropy[rows, best] <= limit)
 
@@ -116,7 +135,7 @@ def fit_languages(docs: DataFrame, per_language: int = 1500, total: int = 12_000
     If they have more than ``most_chars`` together, the longest are left out, but each language keeps one.
     None without any text that has a language.
     """
-    usable = docs.where(F.col("text").rlike(r"[\p{L}\p{M}\x{10000}-\x{10FFFF}]"))
+    usable = docs.where(F.col("text").rlike(r"\p{L}"))
     sample = sample_per_class(usable.select("doc_id", "text", "lang"), "lang", "doc_id", per_language, total)
     rows = shortest_texts(sample, "lang", "doc_id", most_chars).collect()
     rows = sorted((r for r in rows if letter_grams([r.text])[2][0]), key=lambda r: (r.doc_id, r.text))
