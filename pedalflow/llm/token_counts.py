@@ -33,12 +33,12 @@ class TokenCounter:
     """Counts tokens with the model whose file has the bytes ``model``.
 
     ``chunk`` and ``overlap`` are in characters. ``memo`` bounds the stretches
-    whose counts are kept.
+    whose counts are kept, none of them longer than ``longest`` characters.
     """
 
-    def __init__(self, model: bytes, chunk: int = 32_768, overlap: int = 512, memo: int = 400_000):
+    def __init__(self, model: bytes, chunk: int = 32_768, overlap: int = 512, memo: int = 400_000, longest: int = 40):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.chunk, self.overlap, self.memo = chunk, overlap, memo
+        self.chunk, self.overlap, self.memo, self.longest = chunk, overlap, memo, longest
         ids = range(self.model.get_piece_size())
         pieces = [self.model.id_to_piece(i) for i in ids if not (self.model.is_control(i) or self.model.is_byte(i))]
         self.inside = {p[i : i + 2] for p in pieces for i in range(len(p) - 1)}
@@ -55,9 +55,11 @@ class TokenCounter:
         if len(self.known) > self.memo:
             self.known.clear()
         new = list(set().union(*(p for p in parts if p)) - self.known.keys())
-        self.known.update(zip(new, map(len, self.model.encode(new, num_threads=1)), strict=True))
+        counts = dict(zip(new, map(len, self.model.encode(new, num_threads=1)), strict=True))
+        self.known.update((s, n) for s, n in counts.items() if len(s) <= self.longest)
         self.known[""] = 1  # what is left of a space at the end of a text
-        known = self.known.__getitem__
+        long = {s: n for s, n in counts.items() if len(s) > self.longest}
+        known = (lambda s: self.known[s] if s in self.known else long[s]) if long else self.known.__getitem__
         return [self._long(t) if p is None else sum(map(known, p)) for t, p in zip(texts, parts, strict=True)]
 
     @staticmethod
