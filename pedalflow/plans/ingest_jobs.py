@@ -28,12 +28,6 @@ def _decoded(spark: SparkSession, tables_dir: str, with_records: bool) -> DataFr
     return archives.decode_landed_files(route_files(_landing(spark, tables_dir)), with_records)
 
 
-def _written(decoded: DataFrame, path: str) -> DataFrame:
-    """Decoded rows kept as a table, so that several jobs read them without decoding again."""
-    decoded.write.partitionBy("status").parquet(path)
-    return decoded.sparkSession.read.schema(archives.DECODED_SCHEMA).parquet(path)
-
-
 def run_archive_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Route every landed file by its name; content is never read."""
     return archive_routing(_landing(spark, tables_dir))
@@ -47,11 +41,13 @@ def run_zip_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every well-formed record of every landed trip CSV, keyed by normalised header.
 
-    Records whose field count differs from their header's go to a quarantine table.
+    Records whose field count differs from their header's go to a quarantine table,
+    and another lists the files with places that are not UTF-8.
     """
     root = new_run_folder(spark, "csv_scan")
-    decoded = _written(_decoded(spark, tables_dir, with_records=True), f"{root}/decoded")
+    decoded = archives.write_decoded(_decoded(spark, tables_dir, with_records=True), f"{root}/decoded")
     archives.malformed_records(decoded).write.parquet(f"{root}/quarantine/malformed_records")
+    archives.replaced_bytes(decoded).write.parquet(f"{root}/quarantine/replaced_bytes")
     return archives.csv_records(decoded)
 
 
@@ -83,24 +79,20 @@ def run_landed_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landed_header_check(sources, archive_routing(files))
 
 
-def _land(spark: SparkSession, tables_dir: str, layouts: tuple[str, ...], job: str) -> tuple[str, DataFrame]:
-    root = new_run_folder(spark, job)
-    manifest = lake.land_files(
-        spark, _landing(spark, tables_dir), f"{root}/lake", f"{root}/lake/_manifest", layouts
-    )
-    return f"{root}/lake", manifest
+def _land(spark: SparkSession, tables_dir: str, layout: str) -> DataFrame:
+    root = f"{new_run_folder(spark, f'land_{layout}')}/lake"
+    lake.land_files(spark, _landing(spark, tables_dir), root, (layout,))
+    return lake.read_lake(spark, root, layout)
 
 
 def run_land_old_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land every old-layout month in a fresh lake and return the lake's rows."""
-    lake_root, _ = _land(spark, tables_dir, ("old",), "land_old")
-    return lake.read_lake(spark, lake_root, "old")
+    return _land(spark, tables_dir, "old")
 
 
 def run_land_new_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land every new-layout month in a fresh lake and return the lake's rows."""
-    lake_root, _ = _land(spark, tables_dir, ("new",), "land_new")
-    return lake.read_lake(spark, lake_root, "new")
+    return _land(spark, tables_dir, "new")
 
 
 def run_backfill_months(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,8 +109,9 @@ def run_csv_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Convert every landed plain CSV to Parquet, typed from that file alone."""
     files = route_files(_landing(spark, tables_dir)).where(F.col("kind") == "csv")
     root = new_run_folder(spark, "csv_to_parquet")
-    decoded = _written(archives.decode_landed_files(files), f"{root}/decoded")
-    return conversion.convert_csv_files(archives.csv_records(decoded), archives.csv_sources(decoded), f"{root}/converted")
+    decoded = conversion.with_sources(archives.decode_landed_files(files))
+    decoded = archives.write_decoded(decoded, f"{root}/decoded", "source")
+    return conversion.convert_csv_files(decoded, f"{root}/converted")
 
 
 def refresh_from_landing(spark: SparkSession, files: DataFrame, stations: DataFrame, root: str) -> DataFrame:
@@ -130,7 +123,7 @@ def refresh_from_landing(spark: SparkSession, files: DataFrame, stations: DataFr
     share table sorted by date and hour.
     """
     lake_root = f"{root}/lake"
-    lake.land_files(spark, files, lake_root, f"{lake_root}/_manifest", ("old", "new"))
+    lake.land_files(spark, files, lake_root)
     old, new = (lake.read_lake(spark, lake_root, layout) for layout in ("old", "new"))
     staged_old = rebuild_partitioned_table(trips.stage_old(old), f"{root}/staged_old", "date", "start_date")
     staged_new = rebuild_partitioned_table(trips.stage_new(new), f"{root}/staged_new", "date", "started_at")

@@ -7,23 +7,22 @@ remembers which files were read, so a run with nothing new lands nothing and
 a stopped run resumes where it stopped.
 
 Each micro-batch lands its files with :func:`pedalflow.sources.lake.land_files`,
-told which file each stem already holds: a stem is replaced only by a newer
-readable file, so the lake does not depend on how files fall into batches or
-in which order they arrive. The batch's manifest rows go to partition
-``batch_id`` of a manifest log, replaced if the batch is replayed; the
-manifest is the newest row per stem in that log.
+which takes a file only if it is newer than the one that the lake holds for its
+stem. So the lake does not depend on how files fall into batches or in which
+order they arrive, and backfills may land in the same lake. A batch that is
+replayed after a failure repeats its landing under the same name.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import hashlib
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalflow.sources import lake
 from pedalflow.streaming.tables import run_to_end
 
-MANIFEST_COLUMNS = lake.MANIFEST_COLUMNS
-
 
 def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the files of a landing folder, oldest first, as landing-listing rows."""
@@ -38,40 +37,6 @@ def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
     )
 
 
-def _latest_per_stem(manifest: DataFrame) -> DataFrame:
-    order = Window.partitionBy("stem").orderBy(F.desc("modification_time"), F.desc("path"), F.desc("batch_id"))
-    return manifest.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") == 1).select(*MANIFEST_COLUMNS)
-
-
-def read_manifest(spark: SparkSession, manifest_log: str, before_batch: int | None = None) -> DataFrame | None:
-    """The landed file per stem, from batches before ``before_batch`` (all when None)."""
-    try:
-        log = spark.read.parquet(manifest_log)
-    except Exception as exc:
-        # No batch has landed anything yet.
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-    if before_batch is not None:
-        log = log.where(F.col("batch_id") < before_batch)
-    return _latest_per_stem(log)
-
-
-def _land_batch(spark: SparkSession, lake_root: str, manifest_log: str, layouts: tuple[str, ...]):
-    def land(batch: DataFrame, batch_id: int) -> None:
-        known = read_manifest(spark, manifest_log, before_batch=batch_id)
-        lake.land_files(
-            spark,
-            batch,
-            lake_root,
-            f"{manifest_log}/batch_id={batch_id}",
-            layouts,
-            after=known,
-        )
-
-    return land
-
-
 def incremental_ingest(
     spark: SparkSession,
     landing: DataFrame,
@@ -86,9 +51,10 @@ def incremental_ingest(
     (``_manifest``). Running again with the same ``checkpoint`` takes only
     files that arrived since.
     """
-    manifest_log = f"{lake_root}/_manifest"
-    run_to_end(landing, checkpoint, _land_batch(spark, lake_root, manifest_log, layouts))
-    manifest = read_manifest(spark, manifest_log)
-    if manifest is None:
-        return spark.createDataFrame([], lake.MANIFEST_SCHEMA)
-    return manifest
+    stream = hashlib.sha1(checkpoint.encode()).hexdigest()[:10]  # several streams may feed one lake
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        lake.land_files(batch.sparkSession, batch, lake_root, layouts, landing=f"{stream}-{batch_id}")
+
+    run_to_end(landing, checkpoint, land)
+    return lake.read_manifest(spark, lake_root)

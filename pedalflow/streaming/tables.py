@@ -18,6 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 def stream_path(path: str) -> str:
@@ -60,25 +61,26 @@ def write_update_log(updates: DataFrame, log_path: str, batch_id: int) -> None:
     )
 
 
-def _snapshots(spark: SparkSession, path: str) -> DataFrame | None:
+def _read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table partitioned by ``batch_id`` at ``path``; no rows if nothing was written there yet."""
+    schema = StructType([*schema, StructField("batch_id", LongType())])
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
-        return None
+        return spark.createDataFrame([], schema)
 
 
-def read_latest(spark: SparkSession, log_path: str, keys: list[str], columns: list[str]) -> DataFrame:
+def read_latest(spark: SparkSession, log_path: str, keys: list[str], schema: StructType) -> DataFrame:
     """The current table: per key, the row of the latest batch that changed it.
 
-    It is written as the snapshot of the log's last batch and read back from there.
+    ``schema`` is that of the logged rows. The table is written as the snapshot of
+    the log's last batch and read back from there.
     """
-    path = f"{log_path}_snapshots"
-    log = spark.read.parquet(log_path)
-    last = log.agg(F.max("batch_id")).first()[0]
-    before = _snapshots(spark, path)
-    through = before.agg(F.max("batch_id")).first()[0] if before is not None else None
+    path, columns = f"{log_path}_snapshots", schema.names
+    log, before = _read_batches(spark, log_path, schema), _read_batches(spark, path, schema)
+    last, through = (t.agg(F.max("batch_id")).first()[0] for t in (log, before))
     if last is not None and last != through:
         if through is not None:
             log = log.where(F.col("batch_id") > through).unionByName(before.where(F.col("batch_id") == through))
@@ -86,7 +88,7 @@ def read_latest(spark: SparkSession, log_path: str, keys: list[str], columns: li
         latest = F.max_by(F.struct(*values), "batch_id").alias("_row")
         now = log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
         now.write.mode("overwrite").parquet(f"{path}/batch_id={last}")
-        return spark.read.parquet(f"{path}/batch_id={last}").select(*columns)
+        return spark.read.schema(now.schema).parquet(f"{path}/batch_id={last}").select(*columns)
     return (log if through is None else before.where(F.col("batch_id") == through)).select(*columns)
 
 

@@ -17,7 +17,7 @@ from pedalflow.functions import calendar_date, station_key
 from pedalflow.operators import trips
 from pedalflow.operators.sql_rules import sql_key
 from pedalflow.operators.trips import CLEAN_NEW_TRIPS_SQL
-from pedalflow.schemas import UNIFIED_TRIP_NAMES
+from pedalflow.schemas import UNIFIED_TRIP_COLUMNS, UNIFIED_TRIP_NAMES
 from pedalflow.streaming.tables import hour_window, read_latest, run_to_end, write_update_log
 
 
@@ -59,13 +59,14 @@ def hourly_ridership_updates(trip_stream: DataFrame) -> DataFrame:
 
 def streaming_hourly_ridership(spark: SparkSession, trip_stream: DataFrame, folders: StreamFolders) -> DataFrame:
     """Run the hourly count over everything available and return the current table."""
+    updates = hourly_ridership_updates(trip_stream).select(*HOURLY_RIDERSHIP_COLUMNS)
     run_to_end(
-        hourly_ridership_updates(trip_stream),
+        updates,
         folders.checkpoint,
         lambda batch, batch_id: write_update_log(batch, folders.output, batch_id),
         output_mode="update",
     )
-    return read_latest(spark, folders.output, ["window_start"], HOURLY_RIDERSHIP_COLUMNS)
+    return read_latest(spark, folders.output, ["window_start"], updates.schema)
 
 
 STATION_DEPARTURES_COLUMNS = ["date", "station", "departures", "last_start"]
@@ -89,13 +90,14 @@ def station_departure_updates(trip_stream: DataFrame) -> DataFrame:
 
 def streaming_station_departures(spark: SparkSession, trip_stream: DataFrame, folders: StreamFolders) -> DataFrame:
     """Run the station departure counts and return the current station table."""
+    updates = station_departure_updates(trip_stream).select(*STATION_DEPARTURES_COLUMNS)
     run_to_end(
-        station_departure_updates(trip_stream),
+        updates,
         folders.checkpoint,
         lambda batch, batch_id: write_update_log(batch, folders.output, batch_id),
         output_mode="update",
     )
-    return read_latest(spark, folders.output, ["date", "station"], STATION_DEPARTURES_COLUMNS)
+    return read_latest(spark, folders.output, ["date", "station"], updates.schema)
 
 
 def unified_trip_appends(trip_stream: DataFrame) -> DataFrame:
@@ -111,7 +113,8 @@ def streaming_unified_trips(spark: SparkSession, trip_stream: DataFrame, folders
     is never appended twice.
     """
     run_to_end(unified_trip_appends(trip_stream), folders.checkpoint, path=folders.output)
-    return spark.read.parquet(folders.output).select(*UNIFIED_TRIP_NAMES)
+    schema = ", ".join(f"{name} {kind}" for name, kind in UNIFIED_TRIP_COLUMNS)
+    return spark.read.schema(schema).parquet(folders.output)
 
 
 # The same results restated in DuckDB SQL over the whole ``trips_new`` table:

@@ -52,10 +52,10 @@ def test_damaged_and_encrypted_archives_are_flagged_and_others_land(spark):
 def test_resend_without_records_replaces_the_month(spark, tmp_path):
     name = "202104-z01-tripdata.csv"
     root = str(tmp_path)
-    first = lake.land_files(spark, listing(spark, [(name, 2, bytearray((HEADER + row("A1")).encode()))]), root, f"{root}/m1", ("new",))
+    lake.land_files(spark, listing(spark, [(name, 2, bytearray((HEADER + row("A1")).encode()))]), root, ("new",))
     assert lake.read_lake(spark, root, "new").count() == 1
     again = listing(spark, [(name, 9, bytearray(HEADER.encode()))])
-    manifest = lake.land_files(spark, again, root, f"{root}/m2", ("new",), after=first)
+    manifest = lake.land_files(spark, again, root, ("new",))
     assert [r.records for r in manifest.collect()] == [0]
     assert lake.read_lake(spark, root, "new").count() == 0
 
@@ -65,7 +65,7 @@ def test_chosen_months_land_and_others_keep_their_rows(spark, tmp_path):
     march = ("202103-z01-tripdata.csv", 2, bytearray((HEADER + row("M1")).encode()))
     april = ("202104-z01-tripdata.csv", 2, bytearray((HEADER + row("A1") + row("A2")).encode()))
     broken = ("202104-z02-tripdata.zip", 2, bytearray(b"PK not an archive"))
-    lake.land_files(spark, listing(spark, [march]), root, f"{root}/m1", ("new",))
+    lake.land_files(spark, listing(spark, [march]), root, ("new",))
     files = listing(spark, [("202103-z01-tripdata.csv", 9, bytearray(HEADER.encode())), april, broken])
     for _ in range(2):
         report = lake.backfill_months(spark, files, root, 202104, 202105).orderBy("source_month")
@@ -123,6 +123,6 @@ def test_latest_ride_does_not_depend_on_the_zone(spark):
 
 
 def test_labels_that_end_like_numbers_stay_text(spark):
-    rows = [("p", None, {"label": v, "size": n}) for v, n in (("12F", "1.5"), ("7d", "2"))]
-    types = conversion.infer_column_types(spark.createDataFrame(rows, "path string, member string, fields map<string,string>"))
+    rows = [("p", {"label": v, "size": n}) for v, n in (("12F", "1.5"), ("7d", "2"))]
+    types = conversion.infer_column_types(spark.createDataFrame(rows, "source string, fields map<string,string>"))
     assert {r.column: r.type for r in types.collect()} == {"label": "string", "size": "double"}
