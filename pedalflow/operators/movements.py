@@ -75,6 +75,36 @@ def bike_chains(raw_old: DataFrame) -> DataFrame:
     )
 
 
+def bike_idle_days(raw_old: DataFrame) -> DataFrame:
+    """Each bike's stretches of whole days without use, up to the last day that any bike started a trip.
+
+    A trip uses its bike from its first day to its last. Trips of no positive
+    duration and rows without a bike are left out. Trips are first reduced to one
+    row per bike and starting day, so what is sorted for a bike is bounded by the
+    calendar.
+    """
+    ridden = raw_old.where((trip_duration("start_date", "end_date") > 0) & ~is_blank_name("bike_number"))
+    last = F.max(F.struct("end_date", "start_date", "end_station_number")).alias("last")
+    days = ridden.groupBy("bike_number", F.to_date("start_date").alias("day")).agg(last)
+    order = Window.partitionBy("bike_number").orderBy("day")
+    final_day = days.select(F.max("day")).scalar()
+    days = days.select(
+        "bike_number",
+        F.max("last").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("last"),
+        F.lead("day").over(order).alias("next_day"),
+    )
+    first_day = F.date_add(F.to_date("last.end_date"), 1)
+    last_day = F.coalesce(F.date_sub("next_day", 1), final_day)
+    return days.where(first_day <= last_day).select(
+        "bike_number",
+        first_day.alias("first_day"),
+        last_day.alias("last_day"),
+        (F.datediff(last_day, first_day) + 1).cast("long").alias("idle_days"),
+        F.col("next_day").isNotNull().alias("returned"),
+        F.col("last.end_station_number").alias("last_station"),
+    )
+
+
 def station_dwell_gaps(trips: DataFrame) -> DataFrame:
     """Per station and day, the longest wait from an arrival to the next departure.
 
@@ -196,6 +226,19 @@ SELECT DISTINCT t.bike_number, CAST(t.start_date AS DATE) AS date, s.end_station
 FROM ridden t ASOF JOIN stops s ON t.bike_number = s.bike_number AND t.start_date >= s.end_date
 WHERE s.end_station_number <> t.start_station_number"""
 
+BIKE_IDLE_DAYS_SQL = f"""WITH ridden AS (
+  SELECT * FROM trips_old WHERE {sql_minutes('start_date', 'end_date')} > 0 AND NOT {sql_blank('bike_number')}),
+used AS (
+  SELECT DISTINCT bike_number, CAST(unnest(generate_series(CAST(start_date AS DATE), CAST(end_date AS DATE), INTERVAL 1 DAY)) AS DATE) AS day FROM ridden),
+gaps AS (SELECT bike_number, day, lead(day) OVER (PARTITION BY bike_number ORDER BY day) AS next_day FROM used),
+idle AS (
+  SELECT bike_number, day + 1 AS first_day, next_day IS NOT NULL AS returned,
+    coalesce(next_day - 1, (SELECT max(CAST(start_date AS DATE)) FROM ridden)) AS last_day FROM gaps)
+SELECT i.bike_number, i.first_day, i.last_day, i.last_day - i.first_day + 1 AS idle_days, i.returned, r.end_station_number AS last_station
+FROM idle i JOIN ridden r ON r.bike_number = i.bike_number AND r.start_date < i.first_day WHERE i.first_day <= i.last_day
+QUALIFY row_number() OVER (PARTITION BY i.bike_number, i.first_day
+  ORDER BY r.end_date DESC, r.start_date DESC, r.end_station_number DESC NULLS LAST) = 1"""
+
 STATION_DWELL_GAPS_SQL = with_ctes(*TRIP_CTES) + f""", arrivals AS (
   SELECT DISTINCT {sql_key('end_station')} AS station, end_time AS arrived_at FROM unified WHERE NOT {sql_blank('end_station')}),
 departures AS (

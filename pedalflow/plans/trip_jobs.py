@@ -14,8 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalflow.config import new_run_folder, read_table
-from pedalflow.operators import checks, dedup, metrics, movements, periods, quality, stations, trips
+from pedalflow.config import new_run_folder, read_table, written_table
+from pedalflow.operators import checks, dedup, levels, metrics, movements, periods, places, quality, routes, stations, trips
 from pedalflow.schemas import UNIFIED_TRIP_NAMES
 from pedalflow.sources.seed import keyed_seed, load_station_seed
 from pedalflow.sources.tables import publish_view, rebuild_partitioned_table, register_table
@@ -357,6 +357,39 @@ def run_station_register(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def run_station_neighbour_spill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours in which a station's arrivals exceed the usual ones, and what its nearest neighbour then gets."""
+    i = load_inputs(spark, tables_dir)
+    derived = stations.station_coordinates_from_trips(i.raw_new, i.seed)
+    positions = written_table(places.station_positions(i.seed, derived), "station-positions")
+    return places.station_neighbour_spill(i.unified(), positions)
+
+
+def run_station_name_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The seed stations that misspelt old-layout names may mean."""
+    i = load_inputs(spark, tables_dir)
+    return places.station_name_matches(stations.unmatched_station_names(i.raw_old, i.seed), i.seed)
+
+
+def run_dockless_hot_spots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return places.dockless_hot_spots(_raw(spark, tables_dir, "trips_new"))
+
+
+def run_bike_idle_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return movements.bike_idle_days(_raw(spark, tables_dir, "trips_old"))
+
+
+def run_routes_in_any_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store a summary per day, then answer every range of months from the summaries alone."""
+    path = f"{new_run_folder(spark, 'route_summaries')}/route_summaries"
+    routes.write_route_summaries(_unified(spark, tables_dir), path)
+    return routes.routes_in_any_period(routes.read_route_summaries(spark, path))
+
+
+def run_metric_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return levels.metric_level_shifts(_unified(spark, tables_dir))
+
+
 # --- raw-file audits -----------------------------------------------------------
 
 def run_off_month_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -393,9 +426,9 @@ def run_rideable_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- upsert --------------------------------------------------------------------
 
-def run_dedup_new_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the new-layout trips into a ride table."""
-    target = dedup.VersionedTable(spark, f"{new_run_folder(spark, 'rides')}/rides")
+def run_dedup_new_trips(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Merge the new-layout trips into the ride table below ``root``, by default a new one."""
+    target = dedup.VersionedTable(spark, f"{root or new_run_folder(spark, 'rides')}/rides")
     updates = _raw(spark, tables_dir, "trips_new")
     dedup.merge_rides(target, updates)
     return target.read()
