@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,14 @@ from pyspark.sql import types as T
 SLICE_BYTES = 1 << 20
 
 
+def free_name(name: str, taken: Iterable[str]) -> str:
+    """``name``, with underscores behind it until no column in ``taken`` is called so, whatever its case."""
+    held = {c.lower() for c in taken}
+    while name.lower() in held:
+        name += "_"
+    return name
+
+
 def append_columns(
     docs: DataFrame,
     text_col: str,
@@ -45,7 +53,7 @@ def append_columns(
                 yield pa.RecordBatch.from_arrays([*batch.columns[1:], *new_columns], names=names)
 
     columns = [F.col(f"`{c}`") for c in kept]
-    return docs.select(F.col(f"`{text_col}`").alias("_text"), *columns).mapInArrow(run, schema)
+    return docs.select(F.col(f"`{text_col}`").alias(free_name("_text", kept)), *columns).mapInArrow(run, schema)
 
 
 def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:

@@ -53,7 +53,8 @@ def add_fingerprints(docs: DataFrame, columns: dict[str, str], keep: list[str] |
     One pass without a shuffle. Equal texts have equal fingerprints, and a null
     text counts as empty.
     """
-    keep = list(docs.columns if keep is None else keep)
+    new = {name.lower() for name in columns.values()}
+    keep = [c for c in (docs.columns if keep is None else keep) if c.lower() not in new or c in columns]
     for i, (text_col, name) in enumerate(columns.items()):
         rest = list(columns)[i + 1 :]
         made = list(columns.values())[:i]
@@ -64,7 +65,7 @@ def add_fingerprints(docs: DataFrame, columns: dict[str, str], keep: list[str] |
             lambda: lambda texts: [pa.array(fingerprints(texts), pa.string())],
             list(dict.fromkeys([*keep, *rest, *made])),
         )
-    return docs.select(*[F.col(f"`{c}`") for c in dict.fromkeys([*keep, *columns.values()])])
+    return docs.select(*[F.col(f"`{c}`") for c in dict.fromkeys([*(c for c in keep if c.lower() not in new), *columns.values()])])
 
 
 def _words(fingerprint: Column) -> list[Column]:

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pedalflow.llm.batches import free_name
 from pedalflow.llm.sampling import fraction_of
 from pedalflow.llm.tables import written
 
@@ -102,25 +103,34 @@ def mix_sources(
     """
     keep = list(docs.columns if keep is None else keep)
     new = ("topic", "tokens", "mix_weight", "mix_probability", "mix_missing", "mix_chosen")
-    kept = [F.col(f"`{c}`") for c in keep if c not in new]
-    dimensions = ["source", "lang", "topic"]
+    kept = [c for c in keep if c.lower() not in new]
+    names = {d: free_name(f"_{d}", kept) for d in ("source", "lang", "topic")}
+    size, draw = free_name("_size", kept), free_name("_draw", kept)
     text = F.coalesce("text", F.lit(""))
-    marks = [F.coalesce(F.col(d).cast("string"), F.lit("\x00none")).alias(f"_{d}") for d in dimensions[:2]]
-    size = F.regexp_count(text, F.lit(r"\S+")).cast("long")
-    marked = docs.select(*kept, *marks, topic_of(text).alias("_topic"), size.alias("_size"), fraction_of(F.struct("doc_id", F.xxhash64(text)), seed).alias("_draw"))
-    marked = written(marked, "marked-documents")
-    names = [f"_{d}" for d in dimensions]
-    cells = written(marked.groupBy(*names).agg(F.sum("_size").alias("tokens")), "cells")
+    marks = [F.coalesce(F.col(d).cast("string"), F.lit("\x00none")).alias(names[d]) for d in ("source", "lang")]
+    tokens = F.regexp_count(text, F.lit(r"\S+")).cast("long").alias(size)
+    turn = fraction_of(F.struct("doc_id", F.xxhash64(text)), seed).alias(draw)
+    columns = [F.col(f"`{c}`") for c in kept]
+    marked = written(docs.select(*columns, *marks, topic_of(text).alias(names["topic"]), tokens, turn), "marked-documents")
+    cells = written(marked.groupBy(*names.values()).agg(F.sum(size).alias("tokens")), "cells")
     wanted = {}
-    for d in dimensions:
+    for d, name in names.items():
         if targets and d in targets:
-            wanted[f"_{d}"] = docs.sparkSession.createDataFrame(list(targets[d].items()), "value string, target double")
+            wanted[name] = docs.sparkSession.createDataFrame(list(targets[d].items()), "value string, target double")
         else:
-            wanted[f"_{d}"] = tempered_targets(cells, f"_{d}", (powers or {}).get(d, 0.7))
+            wanted[name] = tempered_targets(cells, name, (powers or {}).get(d, 0.7))
     raked = rake(cells, wanted)
     needed = F.col("weight") / F.lit(full_weight(raked, most_missing))
     missing = F.when(needed > 1, 1 - 1 / needed).otherwise(0.0)
-    chances = raked.select(*names, F.col("weight").alias("mix_weight"), F.least(F.lit(1.0), needed).alias("mix_probability"), missing.alias("mix_missing"))
-    out = marked.join(chances, names, "left")
-    chosen = F.col("_draw") < F.col("mix_probability")
-    return out.select(*kept, F.col("_topic").alias("topic"), F.col("_size").alias("tokens"), "mix_weight", "mix_probability", "mix_missing", chosen.alias("mix_chosen"))
+    chances = raked.select(*names.values(), F.struct(F.col("weight"), F.least(F.lit(1.0), needed).alias("probability"), missing.alias("missing")).alias(free_name("_mix", kept)))
+    chance = F.col(free_name("_mix", kept))
+    out = marked.join(chances, list(names.values()), "left")
+    return out.select(
+        *columns,
+        F.col(names["topic"]).alias("topic"),
+        F.col(size).alias("tokens"),
+        chance["weight"].alias("mix_weight"),
+        chance["probability"].alias("mix_probability"),
+        chance["missing"].alias("mix_missing"),
+        (F.col(draw) < chance["probability"]).alias("mix_chosen"),
+    )

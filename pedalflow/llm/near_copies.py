@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pedalflow.llm.batches import append_columns
+from pedalflow.llm.batches import append_columns, free_name, whole_groups
 from pedalflow.llm.dart_minhash import signatures, weighted_elements
 from pedalflow.llm.tables import written
 from pedalflow.llm.word_hashes import hash_shingles, hash_words, mix, text_bytes
@@ -33,7 +33,10 @@ SHINGLE, BANDS, ROWS = 5, 32, 8
 ALIKE = 0.8
 #: Shares of equal coordinates that settle a pair, five standard errors from ALIKE: below the first it is not alike, from the second on it is.
 UNLIKE, SURE = 0.675, 0.925
-BUCKET = 2048
+#: Weight of the texts that are compared with each other in one task. A text weighs 1 and 1 more for every SHINGLES it has.
+BUCKET, SHINGLES = 2048, 500
+#: Classes whose first document is broadcast, at most. They are the largest.
+LARGE_CLASSES = 100_000
 #: Cells of the tables in which shared shingles are counted.
 CELLS = 1 << 22
 
@@ -51,7 +54,7 @@ def _content_hashes(words: np.ndarray, offsets: np.ndarray, texts: pa.Array) ->
 
 
 def sign(texts: pa.Array) -> list[pa.Array]:
-    """(node, sketch, bands) of each text. A text without words has no bands: only equal texts join it."""
+    """(node, sketch, bands, weight) of each text. A text without words has no bands: only equal texts join it."""
     words, offsets = hash_words(texts)
     node = _content_hashes(words, offsets, texts)
     darts = signatures(*weighted_elements(*hash_shingles(words, offsets, SHINGLE)), BANDS * ROWS)
@@ -65,6 +68,7 @@ def sign(texts: pa.Array) -> list[pa.Array]:
         pa.array(node.view(np.int64)),
         pa.array([row.tobytes() for row in sketch], pa.binary()),
         pa.ListArray.from_arrays(pa.array(edges), pa.array(bands[some].ravel().view(np.int64))),
+        pa.array(1 + np.diff(offsets) // SHINGLES),
     ]
 
 
@@ -137,27 +141,12 @@ def joined_by_shingles(units: np.ndarray, offsets: np.ndarray, roots: np.ndarray
 KEY = ["bucket", "part", "other"]
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """Rows in the order of KEY as tables of whole groups, each with the places where its groups begin and its end."""
-    held = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        held = table if held is None else pa.concat_tables([held, table])
-        group = np.column_stack([held[c].to_numpy() for c in KEY])
-        starts = np.flatnonzero(np.concatenate([[True], (group[1:] != group[:-1]).any(1)])) if len(held) else []
-        if len(starts) > 1:
-            yield held.slice(0, starts[-1]).combine_chunks(), starts
-            held = held.slice(starts[-1]).combine_chunks()
-    if held is not None and len(held):
-        yield held.combine_chunks(), np.array([0, len(held)])
-
-
 def _sketches(rows: pa.Table) -> np.ndarray:
     return np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(len(rows), -1)
 
 
 def _sure_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, edges in _whole_groups(batches):
+    for rows, edges in whole_groups(batches, KEY):
         sketches, node = _sketches(rows), rows["node"].to_numpy()
         leader = np.repeat(edges[:-1], np.diff(edges))
         unlike = (sketches == sketches[leader]).mean(1) < SURE
@@ -167,14 +156,14 @@ def _sure_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _doubtful(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, edges in _whole_groups(batches):
+    for rows, edges in whole_groups(batches, KEY):
         sketches, roots = _sketches(rows), rows["root"].to_numpy()
         kept = np.concatenate([in_doubt(sketches[a:b], roots[a:b]) for a, b in zip(edges[:-1], edges[1:], strict=True)])
         yield from rows.select(["node", "root", *KEY]).filter(pa.array(kept)).to_batches()
 
 
 def _shingle_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, edges in _whole_groups(batches):
+    for rows, edges in whole_groups(batches, KEY):
         units, node, roots = rows["units"].combine_chunks(), rows["node"].to_numpy(), rows["root"].to_numpy()
         units = units.chunk(0) if isinstance(units, pa.ChunkedArray) else units
         at, values = units.offsets.to_numpy(), units.values.to_numpy()
@@ -199,8 +188,8 @@ def _open_blocks(buckets: DataFrame, roots: DataFrame) -> DataFrame:
     A large bucket's largest class is dealt over parts of its own, which meet the
     parts of all other members, but not each other.
     """
-    rooted = buckets.join(roots, "node", "left").select("node", "bucket", F.coalesce("root", "node").alias("root"))
-    classes = rooted.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n"))
+    rooted = buckets.join(roots, "node", "left").select("node", "bucket", "weight", F.coalesce("root", "node").alias("root"))
+    classes = rooted.groupBy("bucket", "root").agg(F.sum("weight").alias("n"))
     top = classes.groupBy("bucket").agg(F.sum("n").alias("n"), F.max(F.struct("n", "root")).alias("top")).where("top.n < n")
     large = F.col("n") > BUCKET
     outer = F.when(large, F.ceil((F.col("n") - F.col("top.n")) / BUCKET)).otherwise(1)
@@ -214,11 +203,14 @@ def _open_blocks(buckets: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def link_texts(signed: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links (a, b), a > b, that connect all nodes of ``signed`` (node, sketch, bands) that are alike. ``texts`` has their (text)."""
+    """Links (a, b), a > b, that connect all nodes of ``signed`` (node, sketch, bands, weight) that are alike. ``texts`` has their (text)."""
     signed = written(signed.where(F.size("bands") > 0).dropDuplicates(["node"]), "signatures")
-    members, sketches = signed.select("node", F.explode("bands").alias("bucket")), signed.select("node", "sketch")
-    sets = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node")).alias("members")).where("n > 1")
-    buckets = written(members.join(sets.groupBy("members", "n").agg(F.min("bucket").alias("bucket")), "bucket").select("node", "bucket", "n"), "buckets")
+    members, sketches = signed.select("node", "weight", F.explode("bands").alias("bucket")), signed.select("node", "sketch")
+    sets = members.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("count"), F.sum("weight").alias("n"), F.bit_xor(F.xxhash64("node")).alias("members")
+    )
+    sets = sets.where("count > 1").groupBy("members", "count", "n").agg(F.min("bucket").alias("bucket"))
+    buckets = written(members.join(sets, "bucket").select("node", "weight", "bucket", "n"), "buckets")
     part = F.pmod(F.xxhash64("node", "bucket"), F.ceil(F.col("n") / BUCKET))
     alone = buckets.select("node", "bucket", part.alias("part"), F.lit(0).cast("long").alias("other"))
     sure = written(_in_groups(alone, sketches, _sure_links, "a long, b long").distinct(), "sure-links")
@@ -260,14 +252,25 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     smallest id one is first.
     """
     keep = list(docs.columns if keep is None else keep)
-    fields = [T.StructField("_node", T.LongType()), T.StructField("_sketch", T.BinaryType()), T.StructField("_bands", T.ArrayType(T.LongType()))]
-    signed = append_columns(docs, text_col, fields, lambda: sign, list(dict.fromkeys([*keep, id_col])))
-    signed = written(signed.withColumn("_row", F.monotonically_increasing_id()), "signed-documents")
-    links = link_texts(signed.select(*[F.col(f"_{c}").alias(c) for c in ("node", "sketch", "bands")]), docs.select(F.col(f"`{text_col}`").alias("text")))
-    roots = components(links)
-    rows = signed.select("_row", F.col(f"`{id_col}`").alias("_id"), F.col("_node").alias("node")).join(roots, "node", "left")
-    rows = rows.select("_row", "_id", F.coalesce("root", "node").alias("root"))
-    firsts = rows.groupBy("root").agg(F.min(F.struct("_id", "_row")).alias("_first"))
-    classes = rows.join(firsts, "root").select("_row", F.col("_first._id").alias("copy_class"), (F.col("_row") == F.col("_first._row")).alias("copy_first"))
-    kept = [F.col(f"`{c}`") for c in keep if c not in ("copy_class", "copy_first")]
-    return signed.select("_row", *kept).join(classes, "_row").select(*kept, "copy_class", "copy_first")
+    carried = list(dict.fromkeys([*keep, id_col]))
+    row, *own = (free_name(f"_{c}", carried) for c in ("row", "node", "sketch", "bands", "weight"))
+    kinds = T.LongType(), T.BinaryType(), T.ArrayType(T.LongType()), T.LongType()
+    fields = [T.StructField(name, kind) for name, kind in zip(own, kinds, strict=True)]
+    signed = append_columns(docs, text_col, fields, lambda: sign, carried)
+    signed = written(signed.withColumn(row, F.monotonically_increasing_id()), "signed-documents")
+    nodes = signed.select(*[F.col(c).alias(name) for c, name in zip(own, ("node", "sketch", "bands", "weight"), strict=True)])
+    roots = components(link_texts(nodes, docs.select(F.col(f"`{text_col}`").alias("text"))))
+    rows = signed.select(F.col(row).alias("row"), F.col(f"`{id_col}`").alias("id"), F.col(own[0]).alias("node")).join(roots, "node", "left")
+    rows = written(rows.select("row", "id", F.coalesce("root", "node").alias("root")), "class-members")
+    firsts = rows.groupBy("root").agg(F.min(F.struct("id", "row")).alias("first"), F.count(F.lit(1)).alias("n"))
+    firsts = written(firsts, "class-firsts")
+    # So few classes are larger than this that they fit a broadcast; no task then gets one of them whole.
+    size = max(1000, (firsts.agg(F.sum("n")).first()[0] or 0) // LARGE_CLASSES)
+    large = F.broadcast(firsts.where(F.col("n") > size))
+    small = rows.join(large, "root", "left_anti").join(firsts.where(F.col("n") <= size), "root")
+    classes = rows.join(large, "root").unionByName(small).select(
+        F.col("row").alias(row), F.col("first.id").alias("copy_class"), (F.col("row") == F.col("first.row")).alias("copy_first")
+    )
+    kept = [c for c in keep if c.lower() not in ("copy_class", "copy_first")]
+    columns = [F.col(f"`{c}`") for c in kept]
+    return signed.select(row, *columns).join(classes, row).select(*columns, "copy_class", "copy_first")

@@ -132,5 +132,6 @@ def count_tokens(
         ]
 
     fields = [T.StructField("n_bytes", T.LongType()), T.StructField("n_tokens", T.LongType())]
-    counted = append_columns(docs, text_col, fields, make_scorer, keep)
+    kept = [c for c in (docs.columns if keep is None else keep) if c.lower() != "over_limit"]
+    counted = append_columns(docs, text_col, fields, make_scorer, kept)
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)

@@ -181,7 +181,8 @@ def test_texts_that_share_a_passage_do_not_chain(spark):
 def test_near_copies_in_a_divided_bucket_are_all_compared(spark, monkeypatch):
     """In each class two texts are alike, and each has near copies that are not like the other's."""
     sign = near_copies.sign
-    monkeypatch.setattr(near_copies, "sign", lambda texts: [*sign(texts)[:2], pa.array([[7]] * len(texts), pa.list_(pa.int64()))])
+    one_bucket = lambda texts: [*sign(texts)[:2], pa.array([[7]] * len(texts), pa.list_(pa.int64())), pa.array([1] * len(texts))]
+    monkeypatch.setattr(near_copies, "sign", one_bucket)
     monkeypatch.setattr(near_copies, "BUCKET", 5)
     texts = []
     for g in range(4):
