@@ -86,5 +86,5 @@ def run_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
         tokenizer = f.read()
     path = new_run_folder(spark, "token-files")
-    token_files.write_token_files(read_table(spark, tables_dir, "documents"), path, lambda: token_files.WordEncoder(tokenizer).encode, end_id=2)
+    token_files.write_token_files(read_table(spark, tables_dir, "documents"), path, lambda: token_files.word_encoder(tokenizer).encode, end_id=2)
     return token_files.read_token_files(spark, path)

@@ -20,7 +20,9 @@ order the chunks of all files. Numbers are little-endian.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -130,42 +132,68 @@ def read_chunks(data: bytes) -> Iterator[tuple[int, int, list[int | None], np.nd
 
 
 class WordEncoder:
-    """Encodes texts word by word, each distinct word once while it is remembered.
+    """Encodes texts word by word, and each distinct word once while it is remembered.
 
-    Only for tokenizers that drop white space and never look across it. ``memo``
-    bounds the characters of the words that are kept; longer ones than ``longest``
-    are never kept.
+    That gives the same ids for a tokenizer that drops white space, ignores the case
+    of A to Z and never joins a letter or digit with a sign behind it. With any other
+    tokenizer whole texts are encoded. About ``memo`` to twice as many words are
+    remembered, those used last; longer ones than ``longest`` characters never are.
     """
 
-    def __init__(self, tokenizer: str, memo: int = 8_000_000, longest: int = 40):
+    def __init__(self, tokenizer: str, memo: int = 250_000, longest: int = 40):
         self.tokenizer, self.memo, self.longest = Tokenizer.from_str(tokenizer), memo, longest
-        self.known: dict[str, list[int]] = {}
-        self.held = 0
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        whole, parts = self._ids(["Ab1, C'd\n(e)", "ab1 , c 'd (e )"])
+        self.local = whole == parts
+        self.recent: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _spaced(self, texts: pa.Array) -> pa.Array:
+        """The texts in lower case, with spaces between words and signs. Those with a special string stay as they are."""
+        special = reduce(pc.or_, (pc.match_substring(texts, s, ignore_case=True) for s in self.special), pa.array([False] * len(texts)))
+        spaced = pc.replace_substring(pc.ascii_lower(texts), "\n", " ")
+        return pc.if_else(special, texts, pc.replace_substring_regex(spaced, r"([\pL\pN])([!-/:-@\[-`{-~])", r"\1 \2"))
+
+    def _lookup(self, words: list[str]) -> list[bytes]:
+        if len(self.recent) > self.memo:
+            self.recent, self.earlier = {}, self.recent
+        ids = list(map(self.recent.get, words))
+        missing = [i for i, own in enumerate(ids) if own is None]
+        new = []
+        for i in missing:
+            ids[i] = self.earlier.get(words[i])
+            if ids[i] is None:
+                new.append(i)
+        for at in range(0, len(new), 4096):
+            some = new[at : at + 4096]
+            for i, own in zip(some, self._ids([words[i] for i in some]), strict=True):
+                ids[i] = own
+        self.recent.update((words[i], ids[i]) for i in missing if len(words[i]) <= self.longest)
+        return ids
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
-        parts = pc.split_pattern(texts, " ")
+        if not self.local:
+            return [np.frombuffer(ids, np.uint32) for ids in self._ids(texts.to_pylist())]
+        parts = pc.split_pattern(self._spaced(texts), " ")
         words = parts.flatten().dictionary_encode()
-        names = words.dictionary.to_pylist()
-        if self.held > self.memo:
-            self.known, self.held = {}, 0
-        new = [w for w in names if w not in self.known]
-        found = dict(zip(new, (e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
-        ids = [found[w] if w in found else self.known[w] for w in names]
-        for w in new:
-            if len(w) <= self.longest:
-                self.known[w] = found[w]
-                self.held += len(w) + 40
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((i for own in ids for i in own), np.uint32, int(sizes.sum()))
-        begins, order = np.cumsum(sizes) - sizes, words.indices.to_numpy()
-        each = sizes[order]
-        ends = np.cumsum(each)
-        out = flat[np.arange(ends[-1] if len(ends) else 0) + np.repeat(begins[order] - ends + each, each)]
-        offsets = parts.offsets.to_numpy().astype(np.int64)
-        cuts = np.append(0, ends)[offsets - offsets[0]]
+        ids = self._lookup(words.dictionary.to_pylist())
+        ends = np.cumsum([0, *map(len, ids)]) // 4
+        known = pa.LargeListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.uint32)))
+        taken = known.take(words.indices)
+        out, behind = taken.values.to_numpy(), taken.offsets.to_numpy()
+        cuts = behind[parts.offsets.to_numpy()]
         return [out[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
 
+@lru_cache(1)
+def word_encoder(tokenizer: str) -> WordEncoder:
+    """One encoder for each worker process, whose tasks share what it remembers."""
+    return WordEncoder(tokenizer)
+
+
 def write_token_files(
     docs: DataFrame, path: str, make_encoder: Callable[[], Callable[[pa.Array], list[np.ndarray]]], end_id: int, id_col: str = "doc_id", text_col: str = "text"
 ) -> None:

@@ -38,8 +38,8 @@ def test_small_ids_share_a_word():
 
 def test_words_are_encoded_like_whole_texts(tokenizer):
     whole = Tokenizer.from_str(tokenizer)
-    texts = ["", " ", "Two  Words\n\tand MORE ", "it's <|endoftext|> x<|endoftext|>y", "é é ΣΑΣ 漢字 🙂", "a" * 3000, "don't 'll 12345 !!?"]
-    encoder = token_files.WordEncoder(tokenizer, memo=50)
+    texts = ["", " ", "Two  Words\n\tand MORE ", "it's <|endoftext|> x<|endoftext|>y", "é é ΣΑΣ 漢字 🙂", "a" * 3000, "don't 'll 12345 !!?", "A.B-c,d'S o'clock''s (x)[y]`z~", "é\u0301, e\u0301.\u0301 <|ENDOFTEXT|> É!"]
+    encoder = token_files.WordEncoder(tokenizer, memo=5)
     for _ in range(3):
         got = encoder.encode(pa.array(["x", *texts]).slice(1))
         assert [g.tolist() for g in got] == [e.ids for e in whole.encode_batch(texts, add_special_tokens=False)]
