@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pedalflow.config import new_run_folder, read_table
 from pedalflow.operators import checks, metrics, trips
 from pedalflow.schemas import NEW_LAYOUT_FIELDS, OLD_LAYOUT_FIELDS, UNIFIED_TRIP_NAMES
-from pedalflow.sources import archives, conversion, lake
+from pedalflow.sources import archives, clustering, conversion, lake
 from pedalflow.sources.landing import archive_routing, route_files
 from pedalflow.sources.seed import keyed_seed
 from pedalflow.sources.tables import publish_view, rebuild_partitioned_table
@@ -179,3 +179,9 @@ def run_compact_lake_files(spark: SparkSession, tables_dir: str) -> DataFrame:
         f"{tables_dir.rstrip('/')}/trips_old.parquet",
         f"{new_run_folder(spark, 'compact')}/trips_old",
     )
+
+
+def run_cluster_lake_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster the new-layout lake by time and place, and report how well its files can be skipped."""
+    source = f"{tables_dir.rstrip('/')}/trips_new.parquet"
+    return clustering.skipping_report(clustering.cluster_files(spark, source, f"{new_run_folder(spark, 'cluster')}/trips_new"))

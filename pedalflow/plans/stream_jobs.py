@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalflow.config import new_run_folder
-from pedalflow.streaming import ingest
+from pedalflow.streaming import ingest, stock
 from pedalflow.streaming import trips as stream_trips
 from pedalflow.streaming.tables import parquet_stream
 
@@ -41,6 +41,12 @@ def run_streaming_unified_trips(spark: SparkSession, tables_dir: str, root: str
     return stream_trips.streaming_unified_trips(spark, trips_new, _folders(spark, "streaming_unified", root))
 
 
+def run_streaming_station_stock(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Stations and dates whose dock ran short of bikes, followed over the trip stream."""
+    trips_new = parquet_stream(spark, _table_path(tables_dir, "trips_new"))
+    return stock.streaming_station_stock(spark, trips_new, _folders(spark, "station_stock", root))
+
+
 def run_incremental_archive_ingest(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Stream the landing listing into the lake and return the manifest per stem."""
     root = root or new_run_folder(spark, "incremental_ingest")
