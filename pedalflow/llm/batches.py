@@ -56,11 +56,11 @@ def append_columns(
     return docs.select(F.col(f"`{text_col}`").alias(free_name("_text", kept)), *columns).mapInArrow(run, schema)
 
 
-def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """(start, count) of runs of whole texts of about SLICE_BYTES; a longer text is a run of its own."""
+def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """(start, count) of runs of whole texts of ``most`` bytes at most; a longer text is a run of its own."""
     start = held = 0
     for i, size in enumerate(pc.binary_length(texts).to_pylist()):
-        if held and held + size > SLICE_BYTES:
+        if held and held + size > most:
             yield start, i - start
             start, held = i, 0
         held += size

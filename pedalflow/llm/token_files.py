@@ -41,6 +41,8 @@ WIDTHS = tuple(60 // c for c in COUNTS)
 BLOCK = 1 << 14
 #: Ids after which a chunk ends with the document, and chunks in a file.
 CHUNK_IDS, PER_FILE = 1 << 20, 32
+#: Bytes of text that are encoded together. The more, the fewer words are new among them.
+TOGETHER = 8 << 20
 MAGIC = int.from_bytes(b"S8BTOKEN", "little")
 END = "\r\n.IDS.\r\n"
 
@@ -145,12 +147,18 @@ class WordEncoder:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         whole, parts = self._ids(["Ab1, C'd\n(e)", "ab1 , c 'd (e )"])
         self.local = whole == parts
+        #: Whether words of the letters a to z reach the model as they are, so that it may be asked directly.
+        self.plain = self._model_ids(["ab", "word", "tokenizer"]) == self._ids(["ab", "word", "tokenizer"])
         self.recent: dict[str, bytes] = {}
         self.earlier: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _model_ids(self, words: list[str]) -> list[bytes]:
+        tokenize = self.tokenizer.model.tokenize
+        return [array("I", [t.id for t in tokenize(w)]).tobytes() for w in words]
+
     def _spaced(self, texts: pa.Array) -> pa.Array:
         """The texts in lower case, with spaces between words and signs. Those with a special string stay as they are."""
         special = reduce(pc.or_, (pc.match_substring(texts, s, ignore_case=True) for s in self.special), pa.array([False] * len(texts)))
@@ -162,15 +170,15 @@ class WordEncoder:
             self.recent, self.earlier = {}, self.recent
         ids = list(map(self.recent.get, words))
         missing = [i for i, own in enumerate(ids) if own is None]
-        new = []
         for i in missing:
             ids[i] = self.earlier.get(words[i])
-            if ids[i] is None:
-                new.append(i)
-        for at in range(0, len(new), 4096):
-            some = new[at : at + 4096]
-            for i, own in zip(some, self._ids([words[i] for i in some]), strict=True):
-                ids[i] = own
+        new = [i for i in missing if ids[i] is None]
+        plain = {i for i in new if self.plain and words[i].isascii() and words[i].isalpha() and words[i].islower()}
+        for some, encode in ((list(plain), self._model_ids), ([i for i in new if i not in plain], self._ids)):
+            for at in range(0, len(some), 4096):
+                turn = some[at : at + 4096]
+                for i, own in zip(turn, encode([words[i] for i in turn]), strict=True):
+                    ids[i] = own
         self.recent.update((words[i], ids[i]) for i in missing if len(words[i]) <= self.longest)
         return ids
 
@@ -217,7 +225,7 @@ def write_token_files(
             return pa.RecordBatch.from_arrays([pa.array([make_chunk(names, ids, part, turn)], pa.binary())], names=["chunk"])
 
         for batch in batches:
-            for at, n in slices(batch.column(1)):
+            for at, n in slices(batch.column(1), TOGETHER):
                 for name, own in zip(batch.column(0).slice(at, n).to_pylist(), encode(batch.column(1).slice(at, n)), strict=True):
                     names.append(name)
                     ids.append(np.append(own, np.uint32(end_id)))
