@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalflow.config import new_run_folder, read_table, written_table
-from pedalflow.operators import checks, dedup, levels, metrics, movements, periods, places, quality, routes, stations, trips
+from pedalflow.operators import checks, communities, dedup, forecasts, levels, metrics, movements, periods, places, quality, routes, stations, trips
 from pedalflow.schemas import UNIFIED_TRIP_NAMES
 from pedalflow.sources.seed import keyed_seed, load_station_seed
 from pedalflow.sources.tables import publish_view, rebuild_partitioned_table, register_table
@@ -390,6 +390,15 @@ def run_metric_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return levels.metric_level_shifts(_unified(spark, tables_dir))
 
 
+def run_station_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return communities.station_communities(_unified(spark, tables_dir))
+
+
+def run_station_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Departures of the next four weeks by station, and what the same method said of the last four."""
+    return forecasts.station_demand_forecast(_unified(spark, tables_dir))
+
+
 # --- raw-file audits -----------------------------------------------------------
 
 def run_off_month_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
