@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pedalflow.config import new_run_folder, read_table
 from pedalflow.operators import checks, metrics, trips
 from pedalflow.schemas import NEW_LAYOUT_FIELDS, OLD_LAYOUT_FIELDS, UNIFIED_TRIP_NAMES
-from pedalflow.sources import archives, clustering, conversion, lake
+from pedalflow.sources import archives, clustering, conversion, daily_figures, lake
 from pedalflow.sources.landing import archive_routing, route_files
 from pedalflow.sources.seed import keyed_seed
 from pedalflow.sources.tables import publish_view, rebuild_partitioned_table
@@ -105,6 +105,13 @@ def run_resend_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.resend_changes(_landing(spark, tables_dir))
 
 
+def run_daily_figure_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take every landed file in the order of delivery, and list the dates whose figures each one changes."""
+    root = f"{new_run_folder(spark, 'daily_figures')}/figures"
+    daily_figures.take_files(spark, _landing(spark, tables_dir), root)
+    return daily_figures.daily_figure_revisions(spark, root)
+
+
 def run_csv_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Convert every landed plain CSV to Parquet, typed from that file alone."""
     files = route_files(_landing(spark, tables_dir)).where(F.col("kind") == "csv")
