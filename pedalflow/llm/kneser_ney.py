@@ -42,15 +42,6 @@ class SortedHashes:
         return np.where((self.hashes[at] == wanted) & (at < self.size), at, -1)
 
 
-def _sum_by(index: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
-    return np.stack([np.bincount(index, values[:, c], n) for c in range(values.shape[1])], 1)
-
-
-def _rows(values: np.ndarray) -> np.ndarray:
-    """The values with a row of zeros behind them, which place -1 finds."""
-    return np.vstack([values, np.zeros((1, values.shape[1]))]).astype(np.float32)
-
-
 def count_grams(parts: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct n-grams of all parts with their counts. One part is held at a time."""
     keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
@@ -61,48 +52,71 @@ def count_grams(parts: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return keys, counts
 
 
+class _Level:
+    """The distinct n-grams of one length, and for each class only those that it has, with their counts."""
+
+    def __init__(self, keys: np.ndarray, cells: list[tuple[np.ndarray, np.ndarray]]):
+        self.keys, self.cells = keys, cells
+
+    def shorter(self, mask: np.uint64) -> _Level:
+        """The n-grams without their first symbol, each counted once for every longer one that a class has."""
+        keys, suffix = np.unique(self.keys & mask, return_inverse=True)
+        return _Level(keys, [np.unique(suffix[own], return_counts=True) for own, _ in self.cells])
+
+    def pooled(self) -> np.ndarray:
+        counts = np.zeros(len(self.keys))
+        for own, n in self.cells:
+            counts[own] += n
+        return counts
+
+
 class KneserNey:
-    """Fitted on the packed n-grams of each class and how often each occurs, as ``count_grams`` gives them."""
+    """Fitted on the packed n-grams of each class and how often each occurs, as ``count_grams`` gives them.
+
+    Fitting takes one class at a time. So besides the finished tables, of four
+    bytes for each n-gram and class, it holds single columns only.
+    """
 
     def __init__(self, grams: list[tuple[np.ndarray, np.ndarray]], order: int, bits: int, symbols: int, least: int = 1):
         self.order, self.bits = order, np.uint64(bits)
         self.mask = [np.uint64((1 << (bits * k)) - 1) for k in range(order + 1)]
-        keys = np.unique(np.concatenate([own for own, _ in grams]))
-        counts = np.zeros((len(keys), len(grams)))
-        for c, (found, n) in enumerate(grams):
-            counts[np.searchsorted(keys, found), c] = n
-        levels = {order: (keys, counts)}
+        keys = np.zeros(0, np.uint64)
+        for found, _ in grams:
+            keys = np.union1d(keys, found)
+        levels = {order: _Level(keys, [(np.searchsorted(keys, found), n) for found, n in grams])}
         for k in range(order - 1, 0, -1):
-            longer, seen = levels[k + 1]
-            keys, suffix = np.unique(longer & self.mask[k], return_inverse=True)
-            levels[k] = keys, _sum_by(suffix, (seen > 0).astype(float), len(keys))
-        keys, counts = levels[1]
-        pooled = counts.sum(1) + 0.5
-        self.floor = float(np.log(0.5 / (pooled.sum() + 0.5 * symbols)))
-        lower = np.repeat((pooled / (pooled.sum() + 0.5 * symbols))[:, None], len(grams), 1)
-        self.tables = {}
+            levels[k] = levels[k + 1].shorter(self.mask[k])
+        pooled = levels[1].pooled()
+        everything = pooled.sum() + 0.5 * symbols
+        self.floor = float(np.log(0.5 / everything))
+        self.tables, places_of = {}, {}
         for k in range(1, order + 1):
-            keys, counts = levels[k]
-            if k > 1:
-                lower = lower[np.searchsorted(levels[k - 1][0], keys & self.mask[k - 1])]
-            common = counts.sum(1) >= least
-            once, twice = (counts == 1).sum(0), (counts == 2).sum(0)
-            discount = np.clip(once / np.maximum(once + 2 * twice, 1), 0.1, 0.9)
+            keys = levels[k].keys
+            common = levels[k].pooled() >= least
             contexts, at = np.unique(keys >> self.bits if k > 1 else np.zeros_like(keys), return_inverse=True)
-            total = _sum_by(at, counts, len(contexts))
-            # What rare n-grams would take goes to the shorter ones, like the discounts.
-            own = np.maximum(counts - discount, 0) * common[:, None] / np.maximum(total, 1)[at]
-            rest = np.clip(1 - _sum_by(at, own, len(contexts)), 1e-9, 1)
-            lower = own + rest[at] * lower
             held = common if k > 1 else np.ones(len(keys), bool)
             used = np.unique(at[held])
-            index, places = SortedHashes(keys[held]), SortedHashes(contexts[used])
-            self.tables[k] = (
-                index,
-                _rows(np.log(lower[held])[index.order]),
-                places,
-                _rows(np.log(rest[used])[places.order]),
-            )
+            index, known = SortedHashes(keys[held]), SortedHashes(contexts[used])
+            # A row of zeros behind the others is what place -1 finds.
+            tables = [np.zeros((found.size + 1, len(grams)), np.float32) for found in (index, known)]
+            self.tables[k] = index, tables[0], known, tables[1]
+            suffix = np.searchsorted(levels[k - 1].keys, keys & self.mask[k - 1]) if k > 1 else slice(None)
+            places_of[k] = common, at, suffix, np.flatnonzero(held)[index.order], used[known.order]
+        for c in range(len(grams)):
+            lower = (pooled + 0.5) / everything
+            for k in range(1, order + 1):
+                common, at, suffix, held, used = places_of[k]
+                own, n = levels[k].cells[c]
+                once, twice = (n == 1).sum(), (n == 2).sum()
+                discount = np.clip(once / max(once + 2 * twice, 1), 0.1, 0.9)
+                total = np.bincount(at[own], n)
+                # What rare n-grams would take goes to the shorter ones, like the discounts.
+                kept = (n - discount) * common[own] / total[at[own]]
+                rest = np.clip(1 - np.bincount(at[own], kept, at.max(initial=-1) + 1), 1e-9, 1)
+                lower = rest[at] * lower[suffix]
+                lower[own] += kept
+                self.tables[k][1][:-1, c] = np.log(lower[held])
+                self.tables[k][3][:-1, c] = np.log(rest[used])
 
     def log_probabilities(self, grams: np.ndarray, k: int | None = None) -> np.ndarray:
         """For each packed n-gram, the natural logarithm of its last symbol's probability under each class."""
