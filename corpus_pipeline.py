@@ -2,6 +2,11 @@
 
 Each stage reads what the one before kept, and its decisions take effect: rows
 that it rejects are gone. All but the last return the columns of ``documents``.
+
+A null or empty text has no letters and goes in the first stage. Documents without
+a language or source are kept and judged by their text. Rows repeated with their id
+stay until copies are dropped, which leaves one of them. Without documents every
+stage returns none.
 """
 
 from __future__ import annotations
