@@ -61,13 +61,19 @@ def _location(side: str) -> Column:
     return F.struct(F.lit(side).alias("side"), F.col(f"{side}_loc").alias("loc"))
 
 
+#: Coarse to fine, so that rows in this order are in order of time at every grain.
+SHIFT_GRAINS = ("year", "quarter", "month")
+
+
 def geo_shift_by_period(trips: DataFrame) -> DataFrame:
     """Each location's share of trip starts and ends per month, quarter and year, and its change.
 
     A location has a row in each period that it has trips in, and in the next
-    one, where its share may fall to 0. A period's count is handed on to the
-    next period as a row of its own, so nothing is joined but the
-    period totals, which the calendar bounds.
+    one, where its share may fall to 0. Most locations of dockless trips are
+    seen once, so their counts are nearly as many as the trips. They are
+    therefore grouped only by month. Each location's months are then sorted
+    once, and its quarters, years and changes are read off in that order. Only
+    the period totals, which the calendar bounds, are joined.
     """
     monthly = (
         trips.where(F.col("date").isNotNull())
@@ -76,26 +82,46 @@ def geo_shift_by_period(trips: DataFrame) -> DataFrame:
         .groupBy("l.side", "month", "l.loc")
         .agg(F.count(F.lit(1)).alias("trips"))
     )
-    grains = F.array(*[F.struct(F.lit(g).alias("grain"), F.trunc("month", g).alias("period")) for g in ("month", "quarter", "year")])
-    counted = monthly.select("side", F.explode(grains).alias("g"), "loc", "trips").groupBy("side", "g.grain", "g.period", "loc").agg(F.sum("trips").alias("trips"))
-    in_order = Window.partitionBy("side", "grain").orderBy("period")
+    grains = F.array(*[F.struct(F.lit(g).alias("grain"), F.trunc("month", g).alias("period")) for g in SHIFT_GRAINS])
+    calendar = Window.partitionBy("side", "grain").orderBy("period")
     totals = (
-        counted.groupBy("side", "grain", "period")
+        monthly.groupBy("side", "month")
+        .agg(F.sum("trips").alias("trips"))
+        .select("side", F.explode(grains).alias("g"), "trips")
+        .groupBy("side", "g.grain", "g.period")
         .agg(F.sum("trips").alias("total"))
-        .select("*", F.lead("period").over(in_order).alias("next"), F.lag("period").over(in_order).isNull().alias("first"))
+        .select("*", F.lead("period").over(calendar).alias("next"), F.lag(F.struct("period", "total")).over(calendar).alias("previous"))
     )
-    share = F.col("trips") / F.col("total")
+
+    # Every window below follows this one sort.
+    months = monthly.select("side", "loc", *[F.trunc("month", g).alias(g) for g in SHIFT_GRAINS], F.col("trips").alias("month_trips"))
+    in_order = months.repartition("side", "loc").sortWithinPartitions("side", "loc", *SHIFT_GRAINS)
+    for i, grain in enumerate(SHIFT_GRAINS[:-1], 1):
+        in_order = in_order.withColumn(f"{grain}_trips", F.sum("month_trips").over(Window.partitionBy("side", "loc", *SHIFT_GRAINS[:i])))
+    per_grain = F.struct(*[F.struct(F.col(g).alias("period"), F.col(f"{g}_trips").alias("trips")).alias(g) for g in SHIFT_GRAINS])
+    of_location = Window.partitionBy("side", "loc").orderBy(*SHIFT_GRAINS)
+    around = in_order.select("side", "loc", per_grain.alias("now"), F.lag(per_grain).over(of_location).alias("before"), F.lead(per_grain).over(of_location).alias("after"))
+    each_grain = F.array(*[F.struct(F.lit(g).alias("grain"), *[F.col(f"{c}.{g}").alias(c) for c in ("now", "before", "after")]) for g in SHIFT_GRAINS])
+
+    period = F.col("now.period")
+    begins, ends = (~F.col(f"{c}.period").eqNullSafe(period) for c in ("before", "after"))
+    share = F.col("now.trips") / F.col("total")
+    was_there = F.col("before.period").eqNullSafe(F.col("previous.period"))
+    share_before = F.when(was_there, F.col("before.trips") / F.col("previous.total")).otherwise(0.0)
     # Nothing comes before the first period, so its shares have no change.
-    before = F.when(~F.col("first"), F.lit(0.0))
-    now = F.struct("period", "trips", share.alias("share"), before.alias("before"))
-    then = F.struct(F.col("next").alias("period"), F.lit(0).cast("long").alias("trips"), F.lit(0.0).alias("share"), share.alias("before"))
+    change = F.when(F.col("previous").isNotNull(), share - share_before)
+    present = F.struct(period.alias("period"), F.col("now.trips").alias("trips"), share.alias("share"), change.alias("share_change"))
+    absent = F.struct(F.col("next").alias("period"), F.lit(0).cast("long").alias("trips"), F.lit(0.0).alias("share"), (0.0 - share).alias("share_change"))
+    leaves = ends & F.col("next").isNotNull() & ~F.col("after.period").eqNullSafe(F.col("next"))
     return (
-        counted.join(F.broadcast(totals), ["side", "grain", "period"])
-        .select("side", "grain", "loc", F.explode(F.array(now, then)).alias("r"))
-        .where(F.col("r.period").isNotNull())
-        .groupBy("side", "grain", "r.period", "loc")
-        .agg(F.sum("r.trips").alias("trips"), F.max("r.share").alias("share"), F.max("r.before").alias("before"))
-        .select("side", "grain", "period", "loc", "trips", "share", (F.col("share") - F.col("before")).alias("share_change"))
+        around.select("side", "loc", F.explode(each_grain).alias("g"))
+        .select("side", "loc", "g.*")
+        .where(begins | ends)
+        .withColumn("period", period)
+        .join(F.broadcast(totals), ["side", "grain", "period"])
+        .select("side", "grain", "loc", F.explode(F.array(F.when(begins, present), F.when(leaves, absent))).alias("r"))
+        .where(F.col("r").isNotNull())
+        .select("side", "grain", "r.period", "loc", "r.trips", "r.share", "r.share_change")
     )
 
 

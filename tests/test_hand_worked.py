@@ -47,6 +47,44 @@ def test_an_absent_location_falls_to_zero(spark):
     assert metrics.geo_shift_monthly(t.limit(0)).count() == 0
 
 
+def test_a_location_leaves_and_comes_back(spark):
+    t = ridden(spark, *[(f"{month}-05 08:00", 10, "A", "B", lat) for month, lat in (("2021-01", 1.5), ("2021-02", 2.5), ("2021-03", 1.5), ("2021-07", 2.5), ("2022-08", 1.5), ("2022-08", 2.5))])
+    shifts = periods.geo_shift_by_period(t).where("loc = '1.5,-77'").selectExpr("grain", "string(period)", "trips", "share", "share_change")
+    two_thirds = pytest.approx(2 / 3)
+    assert rows_of(shifts, "grain", "period") == [
+        ("month", "2021-01-01", 1, 1.0, None),
+        ("month", "2021-02-01", 0, 0.0, -1.0),
+        ("month", "2021-03-01", 1, 1.0, 1.0),
+        ("month", "2021-07-01", 0, 0.0, -1.0),
+        ("month", "2022-08-01", 1, 0.5, 0.5),
+        ("quarter", "2021-01-01", 2, two_thirds, None),
+        ("quarter", "2021-07-01", 0, 0.0, pytest.approx(-2 / 3)),
+        ("quarter", "2022-07-01", 1, 0.5, 0.5),
+        ("year", "2021-01-01", 2, 0.5, None),
+        ("year", "2022-01-01", 1, 0.5, 0.0),
+    ]
+
+
+def shuffled_rows(plan) -> int:
+    """Rows that the shuffles of an executed plan wrote."""
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if plan.nodeName() == "Exchange" else 0
+    return own + sum(shuffled_rows(plan.children().apply(i)) for i in range(plan.children().size()))
+
+
+def test_places_seen_once_are_not_multiplied_before_they_are_grouped(spark):
+    """Grouping a row for each grain and for the period after it took many times the memory of the counts per month."""
+    places = 20_000
+    t = spark.range(places).selectExpr("date_add(date'2021-01-01', int(id % 700)) AS date", "string(id) AS start_loc", "string(null) AS end_loc")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        shifts = periods.geo_shift_by_period(t)
+        assert len(shifts.collect()) > 3 * places
+        assert places < shuffled_rows(shifts._jdf.queryExecution().executedPlan()) < 3 * places
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
 def test_hours_without_trips_lower_the_seasonal_mean(spark):
     t = ridden(spark, ("2021-01-05 08:00", 60, "A", "B", 1.0), ("2021-01-06 08:00", 30, "A", "B", 1.0), ("2021-01-06 09:00", 30, "A", "B", 1.0))
     assert rows_of(metrics.seasonal_profile(t), "start_hour") == [("winter", 8, 0.75), ("winter", 9, 0.25)]
