Follow many stations in one state of the station stock stream

Symptom: streaming_station_stock took 12971 CPU seconds for each GB of trips, 12465 of them in Python.
Evidence: 856 of 869 task seconds were in the stateful stage. It called Python once for each station and date, with about 8 moves a call.
Fix: a date's stations share 16 states, and one call finds the lowest balances of all stations in a state with array operations. Warnings, their timing and restarts are as before, but a checkpoint of the earlier layout cannot be resumed: start on a new folder.
Effect: at 1 GB of input CPU 2111 -> 718 s, shuffle 0.50 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 4773 -> 1701 s, shuffle 2.92 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.60 GB, longest task 32 -> 19 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 1 GB of input CPU 3043 -> 632 s, shuffle 0.50 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 27 -> 14 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -2,9 +2,10 @@
 
 A station's balance begins each date at 0, falls with every departure and rises
 with every arrival. Its lowest value tells how many bikes the dock needed at
-midnight. Trips may come in any order, so the state of a station and date keeps the
+midnight. Trips may come in any order, so the state of a date keeps each station's
 net change at every moment of the day. That is bounded by the day, however many
-trips there are.
+trips there are. Many stations share one state, since each call of a Python function
+costs far more than the few moves that a station has on one date.
 """
 
 from __future__ import annotations
@@ -24,6 +25,10 @@ from pedalflow.streaming.tables import read_latest, run_to_end, write_update_log
 from pedalflow.streaming.trips import StreamFolders, unified_trip_appends
 
 LOWS_SCHEMA = "station string, date date, bikes_needed long, lowest_us long"
+#: Each date's stations are dealt over so many states, which tasks can follow side by side. Checkpoints hold for one number only.
+SHARES = 16
+#: The names, lowest balances and their moments of all stations; then each move's place in ``names``, moment and net change.
+STATE_SCHEMA = "names array<string>, needed array<long>, lowest array<long>, station array<int>, us array<long>, change array<long>"
 
 
 def station_moves(trips: DataFrame) -> DataFrame:
@@ -38,31 +43,41 @@ def station_moves(trips: DataFrame) -> DataFrame:
     return moves.select(station_key("name").alias("station"), F.to_date("at").alias("date"), us.alias("us"), "change")
 
 
+def _lowest(station: np.ndarray, us: np.ndarray, change: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(bikes needed, moment of the lowest balance) of each station, of moves sorted by station and moment; (0, -1) if none is needed."""
+    first = np.flatnonzero(np.diff(station, prepend=-1))
+    total = np.cumsum(change)
+    balance = total - (total - change)[first][station]
+    low = np.lexsort((us, balance, station))[first]
+    short = balance[low] < 0
+    return np.where(short, -balance[low], 0), np.where(short, us[low], -1)
+
+
 def _follow(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add new moves to the day's, and return the lowest balance if it, or its moment, has changed."""
-    if state.exists:
-        moments, changes, needed, lowest = state.get
-        moments, changes = np.frombuffer(moments, np.int64), np.frombuffer(changes, np.int64)
-    else:
-        moments, changes, needed, lowest = np.zeros(0, np.int64), np.zeros(0, np.int64), 0, -1
-    for part in parts:
-        found, at = np.unique(np.concatenate([moments, part["us"].to_numpy(np.int64)]), return_inverse=True)
-        total = np.zeros(len(found), np.int64)
-        np.add.at(total, at, np.concatenate([changes, part["change"].to_numpy(np.int64)]))
-        moments, changes = found, total
-    balance = np.cumsum(changes)  # at one moment, arrivals and departures count together: arrivals come first
-    i = int(balance.argmin())
-    now = (int(-balance[i]), int(moments[i])) if balance[i] < 0 else (0, -1)
-    state.update((moments.tobytes(), changes.tobytes(), *now))
-    if now != (needed, lowest):
-        yield pd.DataFrame({"station": [key[0]], "date": [key[1]], "bikes_needed": [now[0]], "lowest_us": [now[1]]})
+    """Add new moves to the day's, and return the lowest balance of each station where it, or its moment, has changed."""
+    names, needed, lowest, *moves = state.get if state.exists else ([], [], [], [], [], [])
+    new = pd.concat(parts)
+    places, stations = pd.factorize(np.concatenate([np.array(names, object), new["station"].to_numpy(object)]))  # known names keep their places
+    station = np.concatenate([np.array(moves[0], np.int64), places[len(names) :]])
+    us, change = (np.concatenate([np.array(old, np.int64), new[c].to_numpy(np.int64)]) for old, c in zip(moves[1:], ("us", "change"), strict=True))
+    order = np.lexsort((us, station))
+    station, us, change = station[order], us[order], change[order]
+    # At one moment, arrivals and departures count together: arrivals come first.
+    moment = np.flatnonzero((np.diff(station, prepend=-1) != 0) | (np.diff(us, prepend=-1) != 0))
+    station, us, change = station[moment], us[moment], np.add.reduceat(change, moment)
+    now = _lowest(station, us, change)
+    before = [np.append(np.array(old, np.int64), np.full(len(stations) - len(names), none)) for old, none in ((needed, 0), (lowest, -1))]
+    state.update((stations.tolist(), *(column.tolist() for column in (*now, station, us, change))))
+    changed = (now[0] != before[0]) | (now[1] != before[1])
+    if changed.any():
+        yield pd.DataFrame({"station": stations[changed], "date": key[0], "bikes_needed": now[0][changed], "lowest_us": now[1][changed]})
 
 
 def station_lows(trip_stream: DataFrame) -> DataFrame:
     """The lowest balance of each station and date whenever it changes. 0 takes an earlier warning back."""
-    moves = station_moves(unified_trip_appends(trip_stream)).groupBy("station", "date")
-    state = "moments binary, changes binary, needed long, lowest long"
-    return moves.applyInPandasWithState(_follow, LOWS_SCHEMA, state, "update", GroupStateTimeout.NoTimeout)
+    moves = station_moves(unified_trip_appends(trip_stream))
+    shares = moves.withColumn("share", F.pmod(F.xxhash64("station"), F.lit(SHARES))).groupBy("date", "share")
+    return shares.applyInPandasWithState(_follow, LOWS_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
 
 def streaming_station_stock(spark: SparkSession, trip_stream: DataFrame, folders: StreamFolders) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from pedalflow.operators.trips import clean_new, valid_trips
 from pedalflow.sources import clustering
-from pedalflow.streaming.stock import streaming_station_stock
-from pedalflow.streaming.tables import parquet_stream
+from pedalflow.streaming.stock import SHARES, station_lows, streaming_station_stock
+from pedalflow.streaming.tables import parquet_stream, run_to_end
 from pedalflow.streaming.trips import StreamFolders
 from table_checks import as_bag, tables_dir
 
@@ -29,6 +31,28 @@ def test_batches_and_restarts_do_not_change_the_stock(spark, tmp_path):
     assert len(steps) > 50 and valid_trips(clean_new(trips)).count() > 500
 
 
+def test_stations_share_states_and_each_change_is_told_once(spark, tmp_path):
+    # Trips made up for the test: (start station, start, end station, end), times in minutes of one date.
+    table, told = str(tmp_path / "trips"), []
+    schema = spark.read.parquet(f"{tables_dir('odd')}/trips_new.parquet").schema
+
+    def arrive(*trips):
+        at = lambda minutes: dt.datetime(2021, 5, 4) + dt.timedelta(minutes=minutes)
+        rows = [{"ride_id": "A", "started_at": at(a), "ended_at": at(b), "start_station_name": x, "end_station_name": y} for x, a, y, b in trips]
+        spark.createDataFrame([tuple(r.get(c) for c in schema.names) for r in rows], schema).coalesce(1).write.mode("append").parquet(table)
+        batches = []
+        lows = station_lows(parquet_stream(spark, table))
+        query = run_to_end(lows, str(tmp_path / "checkpoint"), lambda batch, _: batches.extend(batch.collect()), output_mode="update")
+        told.append(sorted((r.station, r.bikes_needed, r.lowest_us // 60_000_000) for r in batches))
+        return max(p.stateOperators[0].numRowsTotal for p in query.recentProgress if p.stateOperators)
+
+    many = [(f"Dock {i:03}", 600, None, 610) for i in range(200)]
+    assert arrive(*many, ("Dock 000", 620, " ", 630), ("Dock 000", 620, "Dock 001", 630)) <= SHARES  # not one for each station
+    assert told[0] == [("Dock 000", 3, 620), *((f"Dock {i:03}", 1, 600) for i in range(1, 200))]
+    arrive(("Dock 001", 640, "Dock 002", 650), ("", 500, "Dock 003", 600), ("New dock", 700, "Dock 000", 710), ("Dock 004", 590, None, 595))
+    assert told[1] == [("Dock 003", 0, -1), ("Dock 004", 2, 600), ("New dock", 1, 700)]
+
+
 @pytest.mark.parametrize("name", ["odd", "sf0.01"])
 def test_most_files_are_skipped_by_month_and_by_square(spark, tmp_path, name):
     source, copy = f"{tables_dir(name)}/trips_new.parquet", str(tmp_path / "copy")
