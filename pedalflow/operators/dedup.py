Choose the latest copy of each ride in one shuffle

Symptom: dedup_new_trips shuffled 468 MB for 0.07 GB of trips.
Evidence: two aggregations in a row each sent whole rows, 226 and 242 MB, and every row carried its file and end time twice.
Fix: a row number over each ride id picks the row. Spark keeps one row for each id and task before the shuffle, so a much repeated id still collapses early. No table is broadcast.
Effect: at 1 GB of input CPU 395 -> 359 s, shuffle 4.72 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.51 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 1822 -> 1445 s, shuffle 28.32 -> 11.44 GB, spill 0.00 -> 0.00 GB, read 9.05 -> 9.05 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 466 -> 409 s, shuffle 4.72 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.51 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -9,42 +9,25 @@ an unreferenced folder and the previous version intact.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pedalflow.schemas import NEW_LAYOUT_FIELDS
 
 _RIDE_COLUMNS = [*NEW_LAYOUT_FIELDS, "source_file"]
 
-# The time from ended_at to a fixed wall-clock time: least for the latest ride.
-# The difference of two times without a zone does not depend on the session's zone.
-_BEFORE_END = "TIMESTAMP_NTZ'9999-12-31 00:00:00' - CAST(ended_at AS TIMESTAMP_NTZ)"
-
 
 def latest_per_ride(rides: DataFrame) -> DataFrame:
     """Keep one row per ``ride_id``: greatest source_file (null last), then
     latest ended_at (null last), then smallest values column by column (null first).
 
-    Two aggregations, both combined map-side, so a ride id or file repeated
-    across a large share of the input collapses before any shuffle:
-
-    1. per (ride_id, source_file), the minimum of a struct whose leading fields
-       rank ended_at descending with nulls last, followed by every column in
-       natural order (struct comparison puts null fields first);
-    2. per ride_id, the maximum of (source_file, row); source_file is unique
-       within a ride id after step 1, and a null source_file sorts lowest.
+    Each task first keeps its own best row per ride id, so an id repeated across a
+    large share of the input collapses before the shuffle. The rows are shuffled once.
     """
     columns = [c for c in _RIDE_COLUMNS if c in rides.columns]
-    ranked = F.struct(
-        F.col("ended_at").isNull().alias("_ended_null"),
-        F.expr(_BEFORE_END).alias("_before_end"),
-        *[F.col(c) for c in columns],
-    )
-    per_file = rides.groupBy("ride_id", "source_file").agg(F.min(ranked).alias("_row"))
-    per_ride = per_file.groupBy("ride_id").agg(
-        F.max(F.struct(F.col("source_file").alias("_file"), F.col("_row").alias("_row"))).alias("_best")
-    )
-    return per_ride.select(*[F.col(f"_best._row.{c}").alias(c) for c in columns])
+    order = [*(F.col(c).desc_nulls_last() for c in ("source_file", "ended_at")), *(F.col(c).asc_nulls_first() for c in columns)]
+    ranked = rides.select(*columns, F.row_number().over(Window.partitionBy("ride_id").orderBy(*order)).alias("_place"))
+    return ranked.where("_place = 1").select(*columns)
 
 
 class VersionedTable:

@@ -122,6 +122,29 @@ def test_latest_ride_does_not_depend_on_the_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
 
 
+def test_latest_ride_is_found_in_one_shuffle(spark):
+    # Made up for the test: (ride_id, ended_at, start_station_name, source_file), the row to keep first.
+    late, soon = "2021-05-04 10:00:00", "2021-05-04 09:00:00"
+    groups = [
+        [("A", None, "x", "b"), ("A", late, "a", "a"), ("A", late, "a", None)],
+        [("B", late, "x", None), ("B", soon, "a", None), ("B", None, None, None)],
+        [("C", late, None, "a"), ("C", late, "", "a"), ("C", late, "a", "a")],
+        [(None, late, "x", "a"), (None, late, "x", "a"), (None, soon, "a", "a")],
+        [("", soon, "x", "a")],
+        [("a", soon, "x", "a")],
+        [("HOT", late, "x", "b"), *[("HOT", soon, "x", "b")] * 500],
+    ]
+    rows = [row for group in groups for row in reversed(group)]
+    rides = spark.createDataFrame(rows, "ride_id string, ended_at string, start_station_name string, source_file string")
+    kept = dedup.latest_per_ride(rides.withColumn("ended_at", F.col("ended_at").cast("timestamp_ntz")))
+    got = [(r.ride_id, r.ended_at and str(r.ended_at), r.start_station_name, r.source_file) for r in kept.collect()]
+    assert sorted(map(repr, got)) == sorted(repr(group[0]) for group in groups)
+    plan = kept._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("WindowGroupLimit") == 2  # the first before the shuffle: a task sends one row for each ride id
+    final = kept._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final.count("Exchange hashpartitioning") == 1
+
+
 def test_labels_that_end_like_numbers_stay_text(spark):
     rows = [("p", {"label": v, "size": n}) for v, n in (("12F", "1.5"), ("7d", "2"))]
     types = conversion.infer_column_types(spark.createDataFrame(rows, "source string, fields map<string,string>"))
