@@ -194,6 +194,20 @@ def test_near_copies_in_a_divided_bucket_are_all_compared(spark, monkeypatch):
     assert all(r.copy_class == r.doc_id // 26 * 26 for r in near_copies.group_near_copies(docs).collect())
 
 
+def test_doubtful_texts_are_shuffled_by_node_only_once(spark, monkeypatch):
+    plans, components = [], near_copies.components
+    monkeypatch.setattr(near_copies, "components", lambda links: plans.append(links._jdf.queryExecution().executedPlan().toString()) or components(links))
+    docs = spark.createDataFrame([*enumerate([*crowd(6, 60), *crowd(6, 60)[:2], "", " "]), (20, None), (21, None)], "doc_id long, text string")
+    held = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large for a broadcast
+        got = {r.doc_id: r.copy_class for r in near_copies.group_near_copies(docs).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", held)
+    assert got[6] == got[0] and got[7] == got[1] and got[8] == got[20] == got[21] == 8 != got[9]
+    assert plans[-1].count("Exchange hashpartitioning(node") == 2  # the texts, and the groups in which they meet
+
+
 def test_components_of_a_long_path(spark):
     path = spark.createDataFrame([(i + 1, i) for i in range(40)] + [(101, 100)], "a long, b long")
     assert {r.node: r.root for r in near_copies.components(path).collect()} == {**{i: 0 for i in range(1, 41)}, 101: 100}
